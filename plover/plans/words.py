@@ -133,3 +133,43 @@ def word_count_normalized_job(spark: SparkSession, input_path: str, output_dir:
     counts = word_count_normalized(text_scan(spark, input_path))
     text_sink(counts.select(format_counts("word", "count", " --> ").alias("value")), output_dir)
     return counts
+
+
+def word_count_stream_job(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
+                          file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                          available_now: bool = True) -> None:
+    """Keep normalised word counts updated while text lines arrive.
+
+    Every micro-batch appends its own partial counts to the counts table;
+    readers add them up (:func:`read_word_counts`).  The result is the same
+    however the input is divided into batches, and the stream keeps no
+    per-word state.
+    """
+    from pyspark.sql import types as T
+
+    from plover.sources.messages import table_stream
+    from plover.streaming.runner import batch_partition_writer, drain, start_foreach_batch
+
+    schema = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
+    stream = table_stream(spark, source_dir, schema, file_glob, max_files_per_trigger)
+    write = batch_partition_writer(table_dir)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write(word_count_normalized(batch), batch_id)
+
+    drain(start_foreach_batch(stream, sink, checkpoint, available_now=available_now))
+
+
+def read_word_counts(spark: SparkSession, table_dir: str) -> DataFrame:
+    from plover.streaming.runner import read_batches
+    partial = read_batches(spark, table_dir, "word string, count bigint")
+    return partial.groupBy("word").agg(F.sum("count").alias("count"))
+
+
+def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised word counts maintained by the stream over ``text_lines``."""
+    from plover.session import new_run_dir
+    run = new_run_dir(spark, "word_count_stream")
+    word_count_stream_job(spark, tables_dir, f"{run}/counts", f"{run}/checkpoint",
+                          file_glob="text_lines.parquet")
+    return read_word_counts(spark, f"{run}/counts")
