@@ -37,7 +37,7 @@ def split_like_java(line: Column | str, separator: str, separator_run: str | Non
     """
     line = F.col(line) if isinstance(line, str) else line
     run = separator_run or f"(?:{separator})+"
-    stripped = F.regexp_replace(line, f"{run}$", "")
+    stripped = F.regexp_replace(line, f"{run}\\z", "")
     return (F.when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, separator, -1)))
