@@ -65,12 +65,21 @@ def parse_json_fields(messages: DataFrame, payload: str = "payload",
     missing = F.lit(False)
     for f in required:
         missing = missing | F.col(f"_{f}").isNull()
-    error = (F.when(F.col("_doc").isNull(), F.lit(PARSE_ERROR))
-             .when(missing, F.lit(MISSING_KEY_ERROR)))
-    df = df.withColumn("error_kind", error)
+    code = F.when(F.col("_doc").isNull(), F.lit(1)).when(missing, F.lit(2)).otherwise(F.lit(0))
+    df = df.withColumn("error_code", code)
     return df.select(*[c for c in messages.columns if c not in fields], text_column,
-                     *[F.when(F.col("error_kind").isNull(), F.col(f"_{f}")).alias(f) for f in fields],
-                     "error_kind")
+                     *[F.when(F.col("error_code") == 0, F.col(f"_{f}")).alias(f) for f in fields],
+                     error_kind_of("error_code").alias("error_kind"), "error_code")
+
+
+def error_kind_of(code: Column | str) -> Column:
+    """The error kind named by a load error code (0 = loaded, 1 = parse, 2 = missing key).
+
+    Reports deduplicate on the integer code, which keeps the aggregation on
+    fixed-width buffers and keeps row filters above it, so the parse runs once.
+    """
+    code = F.col(code) if isinstance(code, str) else code
+    return F.when(code == 1, F.lit(PARSE_ERROR)).when(code == 2, F.lit(MISSING_KEY_ERROR))
 
 
 def error_message(kind: Column | str) -> Column:

@@ -20,7 +20,7 @@ from plover.functions.json import payload_text
 from plover.functions.time import server_time, utc_date
 from plover.operators.dedup import first_arrivals
 from plover.operators.failsafe import (EVENT_FIELDS, USER_FUNCTION_ERROR, dead_letter_split,
-                                       error_message, failsafe_apply_column, parse_json_fields)
+                                       error_kind_of, error_message, failsafe_apply_column, parse_json_fields)
 from plover.operators.merge import merge_into_buckets
 from plover.session import configure_json, new_run_dir
 from plover.sources.files import read_table
@@ -62,8 +62,10 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
     userID, deviceType, error_kind.
     """
     parsed = parse_json_fields(messages.select("message_id", "payload", "publish_time", "arrival_time"))
-    keys = ["message_id", "publish_time", *EVENT_FIELDS, "error_kind"]
-    return parsed.groupBy(*keys).agg(F.min("arrival_time").alias("arrival_time"))
+    keys = ["message_id", "publish_time", *EVENT_FIELDS]
+    first = parsed.groupBy(*keys).agg(F.min("arrival_time").alias("arrival_time"),
+                                      F.max("error_code").alias("error_code"))
+    return first.withColumn("error_kind", error_kind_of("error_code")).drop("error_code")
 
 
 def loaded_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,8 +81,10 @@ def dead_letter_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct failed message ids per kind of failure."""
     configure_json(spark)
     parsed = parse_json_fields(tracking_messages(spark, tables_dir).select("message_id", "payload"))
-    failed = parsed.where(F.col("error_kind").isNotNull()).select("error_kind", "message_id").distinct()
-    return failed.groupBy("error_kind").agg(F.count(F.lit(1)).alias("messages"))
+    per_message = parsed.groupBy("message_id").agg(F.max("error_code").alias("error_code"))
+    failed = per_message.where(F.col("error_code") > 0)
+    return (failed.groupBy(error_kind_of("error_code").alias("error_kind"))
+            .agg(F.count(F.lit(1)).alias("messages")))
 
 
 def events_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,9 +353,9 @@ RAW_UPSERT_SCHEMA = ("message_id string, eventType string, eventVersion string,
 def parsed_upsert_rows(messages: DataFrame) -> DataFrame:
     """One row per parsed message id of a batch, with its latest arrival."""
     parsed = parse_json_fields(messages.select("message_id", "payload", "arrival_time"))
-    ok = parsed.where(F.col("error_kind").isNull())
-    return (ok.groupBy("message_id", "eventType", "eventVersion", "message")
-            .agg(F.max("arrival_time").alias("last_arrival")))
+    rows = (parsed.groupBy("message_id", "eventType", "eventVersion", "message")
+            .agg(F.max("arrival_time").alias("last_arrival"), F.max("error_code").alias("_code")))
+    return rows.where(F.col("_code") == 0).drop("_code")
 
 
 def merge_raw_events(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = 16) -> None:
