@@ -24,7 +24,7 @@ from plover.operators.failsafe import (EVENT_FIELDS, USER_FUNCTION_ERROR, dead_l
 from plover.operators.merge import merge_into_buckets
 from plover.session import configure_json, new_run_dir
 from plover.sources.files import read_table
-from plover.sources.messages import MESSAGE_SCHEMA, table_stream
+from plover.sources.messages import MESSAGE_SCHEMA, named_table_stream, table_stream
 from plover.streaming.runner import (batch_partition_writer, drain, read_batches,
                                      start_foreach_batch)
 
@@ -185,7 +185,7 @@ def failsafe_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- stream jobs
 
-def tracking_stream(spark: SparkSession, topic_dir: str, file_glob: str | None = None,
+def tracking_stream(spark: SparkSession, topic_dir: str, table_name: str | None = None,
                     redelivery_horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
     """Tracking messages as a stream, redelivered copies dropped.
 
@@ -193,7 +193,8 @@ def tracking_stream(spark: SparkSession, topic_dir: str, file_glob: str | None =
     message id is dropped; the state for an id expires once the arrival-time
     watermark has moved past that horizon.
     """
-    stream = table_stream(spark, topic_dir, TRACKING_SCHEMA, file_glob)
+    stream = (named_table_stream(spark, topic_dir, table_name, TRACKING_SCHEMA) if table_name
+              else table_stream(spark, topic_dir, TRACKING_SCHEMA))
     return (stream.withWatermark("arrival_time", redelivery_horizon)
             .dropDuplicatesWithinWatermark(["message_id"]))
 
@@ -206,7 +207,7 @@ def raw_event_rows(messages: DataFrame) -> DataFrame:
 
 
 def raw_event_ingest_job(spark: SparkSession, topic_dir: str, table_dir: str, dead_letter_dir: str,
-                         checkpoint: str, file_glob: str | None = None,
+                         checkpoint: str, table_name: str | None = None,
                          available_now: bool = True) -> None:
     """Stream tracking messages into the raw events table, failures to dead letters.
 
@@ -216,7 +217,7 @@ def raw_event_ingest_job(spark: SparkSession, topic_dir: str, table_dir: str, de
     same topic, such as the archive.
     """
     configure_json(spark)
-    rows = raw_event_rows(tracking_stream(spark, topic_dir, file_glob))
+    rows = raw_event_rows(tracking_stream(spark, topic_dir, table_name))
     write_events = batch_partition_writer(table_dir)
     write_failed = batch_partition_writer(dead_letter_dir)
 
@@ -236,12 +237,12 @@ def raw_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the raw-event ingest over the tracking table and return the events table."""
     run = new_run_dir(spark, "raw_event_ingest")
     raw_event_ingest_job(spark, tables_dir, f"{run}/events", f"{run}/dead_letters",
-                         f"{run}/checkpoint", file_glob=f"{TRACKING_TABLE}.parquet")
+                         f"{run}/checkpoint", table_name=TRACKING_TABLE)
     return read_batches(spark, f"{run}/events", RAW_EVENTS_SCHEMA)
 
 
 def failsafe_ingest_job(spark: SparkSession, topic_dir: str, table_dir: str, dead_letter_dir: str,
-                        checkpoint: str, fn=None, file_glob: str | None = None,
+                        checkpoint: str, fn=None, table_name: str | None = None,
                         available_now: bool = True) -> None:
     """Stream tracking messages into the typed events table with a dead-letter table.
 
@@ -251,7 +252,7 @@ def failsafe_ingest_job(spark: SparkSession, topic_dir: str, table_dir: str, dea
     message and trace to ``dead_letter_dir``.
     """
     configure_json(spark)
-    parsed = parse_json_fields(tracking_stream(spark, topic_dir, file_glob))
+    parsed = parse_json_fields(tracking_stream(spark, topic_dir, table_name))
     if fn is not None:
         parsed = failsafe_apply_column(parsed, fn, "userID", "_fn_result")
     write_events = batch_partition_writer(table_dir)
@@ -273,7 +274,7 @@ def failsafe_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the failsafe load and return good and failed rows side by side."""
     run = new_run_dir(spark, "failsafe_ingest")
     failsafe_ingest_job(spark, tables_dir, f"{run}/events", f"{run}/dead_letters",
-                        f"{run}/checkpoint", file_glob=f"{TRACKING_TABLE}.parquet")
+                        f"{run}/checkpoint", table_name=TRACKING_TABLE)
     good = read_batches(spark, f"{run}/events", TYPED_EVENTS_SCHEMA)
     failed = read_batches(spark, f"{run}/dead_letters", DEAD_LETTER_SCHEMA)
     good = good.select("message_id", *EVENT_FIELDS, F.lit(None).cast("string").alias("error_kind"),
@@ -289,9 +290,9 @@ def failsafe_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_dedup_job(spark: SparkSession, topic_dir: str, table_dir: str, checkpoint: str,
-                      file_glob: str | None = None, available_now: bool = True) -> None:
+                      table_name: str | None = None, available_now: bool = True) -> None:
     """Stream messages, dropping redelivered copies, into an append-only table."""
-    stream = tracking_stream(spark, topic_dir, file_glob).select(
+    stream = tracking_stream(spark, topic_dir, table_name).select(
         "message_id", "payload", "publish_time", "arrival_time")
     drain(start_foreach_batch(stream, batch_partition_writer(table_dir), checkpoint,
                               available_now=available_now))
@@ -301,13 +302,13 @@ def message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each tracking message once, from its first arrival."""
     run = new_run_dir(spark, "message_dedup")
     message_dedup_job(spark, tables_dir, f"{run}/messages", f"{run}/checkpoint",
-                      file_glob=f"{TRACKING_TABLE}.parquet")
+                      table_name=TRACKING_TABLE)
     return read_batches(spark, f"{run}/messages",
                         "message_id string, payload binary, publish_time timestamp, arrival_time timestamp")
 
 
 def event_counts_job(spark: SparkSession, topic_dir: str, table_dir: str, checkpoint: str,
-                     size: str = "5 minutes", file_glob: str | None = None,
+                     size: str = "5 minutes", table_name: str | None = None,
                      available_now: bool = True) -> None:
     """Stream per-window, per-type counts of loaded events, however late they arrive.
 
@@ -316,7 +317,7 @@ def event_counts_job(spark: SparkSession, topic_dir: str, table_dir: str, checkp
     no window state has to be held open in the stream.
     """
     configure_json(spark)
-    parsed = parse_json_fields(tracking_stream(spark, topic_dir, file_glob))
+    parsed = parse_json_fields(tracking_stream(spark, topic_dir, table_name))
     write = batch_partition_writer(table_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -340,7 +341,7 @@ def event_counts_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loaded events per 5-minute publish-time window and event type, from the stream."""
     run = new_run_dir(spark, "event_counts")
     event_counts_job(spark, tables_dir, f"{run}/counts", f"{run}/checkpoint",
-                     file_glob=f"{TRACKING_TABLE}.parquet")
+                     table_name=TRACKING_TABLE)
     return read_event_counts(spark, f"{run}/counts")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from plover.functions.keys import reverse_domain_key, url_host
 from plover.session import new_run_dir
 from plover.sources.files import read_table
-from plover.sources.messages import table_stream
+from plover.sources.messages import named_table_stream, table_stream
 from plover.streaming.runner import drain
 
 # The watch list of the flagging job.
@@ -53,14 +53,15 @@ def feed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flag_posts_job(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                   terms: list[str] | None = None, file_glob: str | None = None,
+                   terms: list[str] | None = None, table_name: str | None = None,
                    available_now: bool = True) -> None:
     """Stream posts and append the flagged ones to a Parquet table.
 
     The file sink records committed files in its own log under the table, so
     after a restart from the checkpoint no post is lost or written twice.
     """
-    stream = table_stream(spark, source_dir, FEED_SCHEMA, file_glob)
+    stream = (named_table_stream(spark, source_dir, table_name, FEED_SCHEMA) if table_name
+              else table_stream(spark, source_dir, FEED_SCHEMA))
     query = (flag_posts_df(stream, terms).writeStream.format("parquet").outputMode("append")
              .option("path", table_dir).option("checkpointLocation", checkpoint))
     query = query.trigger(availableNow=True) if available_now else query
@@ -70,7 +71,7 @@ def flag_posts_job(spark: SparkSession, source_dir: str, table_dir: str, checkpo
 def flag_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flagged feed posts, produced by the streaming job."""
     run = new_run_dir(spark, "flag_posts")
-    flag_posts_job(spark, tables_dir, f"{run}/flagged", f"{run}/checkpoint", file_glob="feed_posts.parquet")
+    flag_posts_job(spark, tables_dir, f"{run}/flagged", f"{run}/checkpoint", table_name="feed_posts")
     return spark.read.parquet(f"{run}/flagged")
 
 

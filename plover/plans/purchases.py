@@ -16,7 +16,7 @@ from plover.functions.values import amount_ok, amount_value, date_ok, date_value
 from plover.operators.counting import global_row_number
 from plover.session import new_run_dir
 from plover.sources.files import csv_scan, read_table
-from plover.sources.messages import table_stream
+from plover.sources.messages import named_table_stream, table_stream
 from plover.streaming.runner import batch_partition_writer, drain, read_batches, start_foreach_batch
 
 PURCHASE_FIELDS = ["id", "product", "amount", "country", "date"]
@@ -178,15 +178,20 @@ def table_preview(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFr
 
 
 def purchases_by_country_job(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                             file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                             table_name: str | None = None, max_files_per_trigger: int | None = None,
                              available_now: bool = True) -> None:
     """Stream purchase rows and keep per-country counts current.
 
+    ``table_name`` picks one table of a shared table folder; without it every
+    Parquet file of ``source_dir`` is a purchase file.
+
     Each micro-batch appends its partial counts; readers add them up
     (:func:`read_country_counts`), so the result does not depend on how the
     input is split into batches and no aggregation state is held in the stream.
     """
-    stream = table_stream(spark, source_dir, _purchase_row_schema(), file_glob, max_files_per_trigger)
+    schema = _purchase_row_schema()
+    stream = (named_table_stream(spark, source_dir, table_name, schema, max_files_per_trigger) if table_name
+              else table_stream(spark, source_dir, schema, None, max_files_per_trigger))
     write = batch_partition_writer(table_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -209,7 +214,7 @@ def purchases_by_country_stream(spark: SparkSession, tables_dir: str) -> DataFra
     """Per-country purchase counts maintained by a stream over ``purchase_rows``."""
     run = new_run_dir(spark, "purchases_by_country")
     purchases_by_country_job(spark, tables_dir, f"{run}/counts", f"{run}/checkpoint",
-                             file_glob="purchase_rows.parquet")
+                             table_name="purchase_rows")
     return read_country_counts(spark, f"{run}/counts")
 
 

@@ -16,7 +16,7 @@ from plover.functions.time import utc_hour
 from plover.operators.dedup import distinct_rows
 from plover.session import new_run_dir
 from plover.sources.files import read_table
-from plover.sources.messages import table_stream
+from plover.sources.messages import named_table_stream, table_stream
 from plover.streaming.runner import batch_partition_writer, drain, read_batches, start_foreach_batch
 
 SENSOR_LANE = ["highway", "direction", "lane", "latitude", "longitude"]
@@ -68,7 +68,7 @@ def average_speeds_batch(spark: SparkSession, tables_dir: str, size: str = "5 mi
 
 
 def average_speeds_job(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                       size: str = "5 minutes", slide: str | None = None, file_glob: str | None = None,
+                       size: str = "5 minutes", slide: str | None = None, table_name: str | None = None,
                        repeat_horizon: str = DEFAULT_REPEAT_HORIZON, available_now: bool = True) -> None:
     """Stream sensor readings into the average-speeds table.
 
@@ -83,7 +83,9 @@ def average_speeds_job(spark: SparkSession, source_dir: str, table_dir: str, che
                            T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
                            T.StructField("highway", T.IntegerType()), T.StructField("direction", T.StringType()),
                            T.StructField("lane", T.LongType()), T.StructField("speed", T.DoubleType())])
-    stream = (table_stream(spark, source_dir, schema, file_glob)
+    source = (named_table_stream(spark, source_dir, table_name, schema) if table_name
+              else table_stream(spark, source_dir, schema))
+    stream = (source
               .withWatermark("received_at", repeat_horizon)
               .dropDuplicatesWithinWatermark(["reading_id"]))
     write = batch_partition_writer(table_dir)
@@ -103,7 +105,7 @@ def average_speeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average speed per 5-minute window and sensor lane, maintained by the stream."""
     run = new_run_dir(spark, "average_speeds")
     average_speeds_job(spark, tables_dir, f"{run}/average_speeds", f"{run}/checkpoint",
-                       file_glob="sensor_readings.parquet")
+                       table_name="sensor_readings")
     return read_average_speeds(spark, f"{run}/average_speeds")
 
 
@@ -115,7 +117,7 @@ def average_speeds_sliding(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = new_run_dir(spark, "average_speeds_sliding")
     average_speeds_job(spark, tables_dir, f"{run}/average_speeds", f"{run}/checkpoint",
-                       size="60 minutes", slide="5 minutes", file_glob="sensor_readings.parquet")
+                       size="60 minutes", slide="5 minutes", table_name="sensor_readings")
     return read_average_speeds(spark, f"{run}/average_speeds")
 
 

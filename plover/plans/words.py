@@ -136,7 +136,7 @@ def word_count_normalized_job(spark: SparkSession, input_path: str, output_dir:
 
 
 def word_count_stream_job(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
-                          file_glob: str | None = None, max_files_per_trigger: int | None = None,
+                          table_name: str | None = None, max_files_per_trigger: int | None = None,
                           available_now: bool = True) -> None:
     """Keep normalised word counts updated while text lines arrive.
 
@@ -147,11 +147,12 @@ def word_count_stream_job(spark: SparkSession, source_dir: str, table_dir: str,
     """
     from pyspark.sql import types as T
 
-    from plover.sources.messages import table_stream
+    from plover.sources.messages import named_table_stream, table_stream
     from plover.streaming.runner import batch_partition_writer, drain, start_foreach_batch
 
     schema = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("value", T.StringType())])
-    stream = table_stream(spark, source_dir, schema, file_glob, max_files_per_trigger)
+    stream = (named_table_stream(spark, source_dir, table_name, schema, max_files_per_trigger) if table_name
+              else table_stream(spark, source_dir, schema, None, max_files_per_trigger))
     write = batch_partition_writer(table_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
@@ -171,7 +172,7 @@ def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     from plover.session import new_run_dir
     run = new_run_dir(spark, "word_count_stream")
     word_count_stream_job(spark, tables_dir, f"{run}/counts", f"{run}/checkpoint",
-                          file_glob="text_lines.parquet")
+                          table_name="text_lines")
     return read_word_counts(spark, f"{run}/counts")
 
 

@@ -49,3 +49,23 @@ def message_stream_attrs(spark: SparkSession, topic_dir: str, file_glob: str | N
     """
     schema = T.StructType(MESSAGE_SCHEMA.fields + list(extra_fields or []))
     return table_stream(spark, topic_dir, schema, file_glob)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def named_table_stream(spark: SparkSession, tables_dir: str, name: str, schema: T.StructType,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the table ``<tables_dir>/<name>.parquet``, stored as one file or as a folder.
+
+    A folder is streamed directly (new part files become new micro-batches);
+    a single file is picked out of the shared folder by name.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if _is_directory(spark, path):
+        return table_stream(spark, path, schema, None, max_files_per_trigger)
+    return table_stream(spark, tables_dir, schema, f"{name}.parquet", max_files_per_trigger)
