@@ -289,22 +289,37 @@ def failsafe_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good.unionByName(failed)
 
 
+def earliest_copies(rows: DataFrame) -> DataFrame:
+    """One row per message id with its earliest arrival (copies share payload and publish time)."""
+    return first_arrivals(rows.select("message_id", "payload", "publish_time", "arrival_time"))
+
+
 def message_dedup_job(spark: SparkSession, topic_dir: str, table_dir: str, checkpoint: str,
-                      table_name: str | None = None, available_now: bool = True) -> None:
-    """Stream messages, dropping redelivered copies, into an append-only table."""
-    stream = tracking_stream(spark, topic_dir, table_name).select(
-        "message_id", "payload", "publish_time", "arrival_time")
-    drain(start_foreach_batch(stream, batch_partition_writer(table_dir), checkpoint,
-                              available_now=available_now))
+                      table_name: str | None = None, buckets: int = 16,
+                      available_now: bool = True) -> None:
+    """Stream messages into a table holding each message id once, from its first arrival.
+
+    Each micro-batch keeps the earliest copy of every id it holds and merges
+    those into the table by message id, keeping the earlier arrival.  The merge
+    is idempotent, so a replayed batch changes nothing, and a redelivery
+    arriving any time later -- or a copy that the source delivers out of
+    arrival order -- can never add a second row or displace the first arrival.
+    """
+    stream = (named_table_stream(spark, topic_dir, table_name, TRACKING_SCHEMA) if table_name
+              else table_stream(spark, topic_dir, TRACKING_SCHEMA))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        merge_into_buckets(spark, table_dir, earliest_copies(batch), ["message_id"], earliest_copies,
+                           buckets)
+
+    drain(start_foreach_batch(stream, sink, checkpoint, available_now=available_now))
 
 
 def message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each tracking message once, from its first arrival."""
     run = new_run_dir(spark, "message_dedup")
-    message_dedup_job(spark, tables_dir, f"{run}/messages", f"{run}/checkpoint",
-                      table_name=TRACKING_TABLE)
-    return read_batches(spark, f"{run}/messages",
-                        "message_id string, payload binary, publish_time timestamp, arrival_time timestamp")
+    message_dedup_job(spark, tables_dir, f"{run}/messages", f"{run}/checkpoint", table_name=TRACKING_TABLE)
+    return spark.read.parquet(f"{run}/messages").select("message_id", "payload", "publish_time", "arrival_time")
 
 
 def event_counts_job(spark: SparkSession, topic_dir: str, table_dir: str, checkpoint: str,
