@@ -59,3 +59,25 @@ def reverse_domain_key(host: Column | str) -> Column:
     h = _col(host)
     is_ip = h.rlike(_IPV4) | h.startswith("[")
     return F.when(is_ip, h).otherwise(F.array_join(F.reverse(F.split(h, r"\.")), "."))
+
+
+def key_prefix_filter(fields: list[str], prefix: str, separator: str = "#") -> Column:
+    """A predicate on the key's source columns implied by ``key.startswith(prefix)``.
+
+    For a composite key ``f1#f2#...#`` the prefix ``a#b#c`` means ``f1 = a``,
+    ``f2 = b`` and ``f3`` starting with ``c``.  Unlike a filter on the computed
+    key, these comparisons reach the Parquet scan.  Rows whose fields contain
+    the separator are always let through, so the predicate never drops a row
+    the key filter would keep; apply the key filter as well for the exact result.
+    """
+    pieces = prefix.split(separator)
+    cond = F.lit(True)
+    for name, value in zip(fields, pieces[:-1]):
+        c = F.col(name)
+        cond = cond & ((c.isNull() | (c == "")) if value == "" else (c == value))
+    if len(pieces) - 1 < len(fields) and pieces[-1]:
+        cond = cond & F.col(fields[len(pieces) - 1]).startswith(pieces[-1])
+    has_separator = F.lit(False)
+    for name in fields:
+        has_separator = has_separator | F.col(name).contains(separator)
+    return cond | has_separator

@@ -70,3 +70,14 @@ def test_fire_csv_reload_adds_nothing(spark, scratch):
     first = spark.read.parquet(f"{scratch}/cells").count()
     fires.wide_column_load_job(spark, src, f"{scratch}/cells")
     assert first == 18 and spark.read.parquet(f"{scratch}/cells").count() == 18
+
+
+def test_prefix_scans_equal_full_filter(spark, small_tables):
+    from pyspark.sql import functions as F
+    cells = fires.wide_column_load(spark, small_tables)
+    for prefix in ["2#2#aug#", "2#2#a", "7#", "2#2#aug#5", ""]:
+        full = sorted(map(tuple, cells.where(F.col("row_key").startswith(prefix)).collect()))
+        fast = sorted(map(tuple, fires.prefix_cells(spark, small_tables, prefix).collect()))
+        assert full == fast, prefix
+    area = fires.fire_prefix_area_scan(spark, small_tables).collect()
+    assert all(r.row_key.startswith("2#2#aug#") for r in area)
