@@ -36,9 +36,9 @@ TRACKING_SCHEMA = T.StructType(MESSAGE_SCHEMA.fields + [T.StructField("arrival_t
 # Declared schema of the raw events table: four strings.
 RAW_EVENTS_SCHEMA = "eventType string, eventVersion string, serverTime string, message string"
 
-# Declared schema of the typed events table of the failsafe load.
+# Declared schema of the typed events table of the failsafe load; the original bytes are kept for audit.
 TYPED_EVENTS_SCHEMA = ("message_id string, eventType string, eventVersion string, "
-                       "userID string, deviceType string")
+                       "userID string, deviceType string, original binary")
 
 DEAD_LETTER_SCHEMA = ("message_id string, original binary, error_kind string, "
                       "error_message string, stacktrace string")
@@ -261,7 +261,7 @@ def failsafe_ingest_job(spark: SparkSession, topic_dir: str, table_dir: str, dea
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good, failed = dead_letter_split(batch)
-        write_events(good.select("message_id", *EVENT_FIELDS), batch_id)
+        write_events(good.select("message_id", *EVENT_FIELDS, F.col("payload").alias("original")), batch_id)
         write_failed(failed.select("message_id", F.col("payload").alias("original"), "error_kind",
                                    error_message("error_kind").alias("error_message"),
                                    F.lit(None).cast("string").alias("stacktrace")), batch_id)
@@ -277,15 +277,9 @@ def failsafe_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
                         f"{run}/checkpoint", table_name=TRACKING_TABLE)
     good = read_batches(spark, f"{run}/events", TYPED_EVENTS_SCHEMA)
     failed = read_batches(spark, f"{run}/dead_letters", DEAD_LETTER_SCHEMA)
-    good = good.select("message_id", *EVENT_FIELDS, F.lit(None).cast("string").alias("error_kind"),
-                       F.lit(None).cast("binary").alias("original"))
+    good = good.select("message_id", *EVENT_FIELDS, F.lit(None).cast("string").alias("error_kind"), "original")
     failed = failed.select("message_id", *[F.lit(None).cast("string").alias(f) for f in EVENT_FIELDS],
                            "error_kind", "original")
-    # The original bytes of loaded rows come from the topic, joined on the message id.
-    originals = first_arrivals(tracking_messages(spark, tables_dir)).select(
-        "message_id", F.col("payload").alias("_original"))
-    good = (good.drop("original").join(originals, "message_id", "left")
-            .withColumnRenamed("_original", "original"))
     return good.unionByName(failed)
 
 
