@@ -1,6 +1,6 @@
 """Tokenizers and word normalisation for the word-count jobs.
 
-Both tokenizers reproduce the contract of Java's ``String.split(regex)``:
+Both tokenizers reproduce the behaviour of Java's ``String.split(regex)``:
 leading and interior empty tokens are kept, trailing empty tokens are
 dropped, an empty line yields one empty token and a line made only of
 separators yields none.  Everything runs as built-in Spark expressions, so the

@@ -400,7 +400,7 @@ def raw_events_upsert(spark: SparkSession, tables_dir: str, batch_days: int = 7)
     return spark.read.parquet(f"{run}/events").drop("bucket")
 
 
-# Reference SQL (DuckDB) over ``tracking_messages``: messages per UTC publish day and delay bucket.
+# Equivalent SQL (DuckDB) over ``tracking_messages``: messages per UTC publish day and delay bucket.
 ARRIVAL_DELAY_HISTOGRAM_SQL = """WITH m AS (SELECT message_id, min(publish_time) AS p, min(arrival_time) AS a
     FROM tracking_messages GROUP BY message_id),
 d AS (SELECT CAST(make_timestamp(epoch_us(p) // 86400000000 * 86400000000) AS DATE) AS day,
@@ -410,7 +410,7 @@ SELECT day, CASE WHEN us >= 172800000000 THEN 'ge_2d' WHEN us >= 86400000000 THE
     WHEN us >= 1000000 THEN '1s_1m' ELSE 'lt_1s' END AS bucket, count(*)::BIGINT AS messages
 FROM d GROUP BY ALL"""
 
-# Reference SQL (DuckDB): each message once, from its earliest arrival.
+# Equivalent SQL (DuckDB): each message once, from its earliest arrival.
 MESSAGE_DEDUP_SQL = """SELECT message_id, payload, publish_time, arrival_time FROM (
     SELECT *, row_number() OVER (PARTITION BY message_id ORDER BY arrival_time) AS r FROM tracking_messages)
 WHERE r = 1"""

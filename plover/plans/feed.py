@@ -116,26 +116,26 @@ def reverse_domain_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                          reverse_domain_key("host").alias("reverse_key"))
 
 
-# Reference SQL (DuckDB) over ``feed_posts``: each post's watch-list matches.
+# Equivalent SQL (DuckDB) over ``feed_posts``: each post's watch-list matches.
 _POST_TERMS_SQL = r"""WITH w AS (SELECT post_id, author, created_at,
     coalesce(regexp_extract_all(lower(text), '[\p{L}\p{Nd}]+'), []) AS words FROM feed_posts),
 m AS (SELECT *, list_sort(list_distinct(list_filter(words, lambda x: x IN ('scam', 'spam', 'fake', 'hate')))) AS terms
       FROM w) """
 
-# Reference SQL (DuckDB): flagged posts with their matched terms.
+# Equivalent SQL (DuckDB): flagged posts with their matched terms.
 FLAGGED_POSTS_SQL = _POST_TERMS_SQL + "SELECT post_id, author, created_at, terms FROM m WHERE len(terms) > 0"
 
-# Reference SQL (DuckDB): posts and flagged posts per author.
+# Equivalent SQL (DuckDB): posts and flagged posts per author.
 FLAGGED_POSTS_BY_AUTHOR_SQL = _POST_TERMS_SQL + """SELECT author, count(*)::BIGINT AS posts,
     sum((len(terms) > 0)::BIGINT)::BIGINT AS flagged FROM m GROUP BY author"""
 
-# Reference SQL (DuckDB): posts and occurrences per watch-list term.
+# Equivalent SQL (DuckDB): posts and occurrences per watch-list term.
 FLAG_TERM_COUNTS_SQL = _POST_TERMS_SQL + """, t(term) AS (VALUES ('scam'), ('spam'), ('fake'), ('hate'))
 SELECT term, count(*) FILTER (WHERE list_contains(words, term))::BIGINT AS posts,
        coalesce(sum(len(list_filter(words, lambda x: x = term))), 0)::BIGINT AS occurrences
 FROM t, m GROUP BY term"""
 
-# Reference SQL (DuckDB): hosts of http(s) links and their reversed-label keys.
+# Equivalent SQL (DuckDB): hosts of http(s) links and their reversed-label keys.
 REVERSE_DOMAIN_KEYS_SQL = r"""WITH h AS (SELECT post_id,
     lower(regexp_extract(link, '^(?i:https?)://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:]*)', 1)) AS host
     FROM feed_posts WHERE link IS NOT NULL)

@@ -218,7 +218,7 @@ def purchases_by_country_stream(spark: SparkSession, tables_dir: str) -> DataFra
     return read_country_counts(spark, f"{run}/counts")
 
 
-# Reference SQL (DuckDB) over ``purchase_rows``: each row with its typed amount and date and failing fields.
+# Equivalent SQL (DuckDB) over ``purchase_rows``: each row with its typed amount and date and failing fields.
 _TYPED_PURCHASES_SQL = r"""
 WITH r AS (SELECT id, product, country, amount AS amount_raw, date AS date_raw,
                   trim(amount, ' ') AS a, trim(date, ' ') AS d FROM purchase_rows),
@@ -229,11 +229,11 @@ t AS (SELECT *,
 v AS (SELECT *, (a = '' OR amount IS NOT NULL) AS a_ok, (d = '' OR date IS NOT NULL) AS d_ok FROM t)
 """
 
-# Reference SQL (DuckDB): the loaded purchases.
+# Equivalent SQL (DuckDB): the loaded purchases.
 LOADED_PURCHASES_SQL = (_TYPED_PURCHASES_SQL
                         + "SELECT id, product, amount, country, date FROM v WHERE a_ok AND d_ok")
 
-# Reference SQL (DuckDB): rows the load rejects, with the failing fields.
+# Equivalent SQL (DuckDB): rows the load rejects, with the failing fields.
 PURCHASE_DEAD_LETTERS_SQL = (_TYPED_PURCHASES_SQL + """
 SELECT id, amount_raw AS amount, date_raw AS date,
        CASE WHEN NOT a_ok AND NOT d_ok THEN 'amount,date' WHEN NOT a_ok THEN 'amount' ELSE 'date' END AS reason
@@ -241,17 +241,17 @@ FROM v WHERE NOT (a_ok AND d_ok)""")
 
 _LOADED = "WITH p AS (" + LOADED_PURCHASES_SQL + ") "
 
-# Reference SQL (DuckDB): purchases per country, NULL country reporting 0.
+# Equivalent SQL (DuckDB): purchases per country, NULL country reporting 0.
 PURCHASES_BY_COUNTRY_SQL = _LOADED + "SELECT country, count(country)::BIGINT AS purchases FROM p GROUP BY country"
 
-# Reference SQL (DuckDB): Germany after 2019-10-15, most expensive first, numbered.
+# Equivalent SQL (DuckDB): Germany after 2019-10-15, most expensive first, numbered.
 TOP_PURCHASES_SQL = _LOADED + """SELECT (row_number() OVER (ORDER BY amount DESC NULLS LAST, product))::INTEGER
     AS position, product, amount FROM p WHERE country = 'Germany' AND date > DATE '2019-10-15'"""
 
-# Reference SQL (DuckDB): the most expensive purchase of the same filter.
+# Equivalent SQL (DuckDB): the most expensive purchase of the same filter.
 MOST_EXPENSIVE_PURCHASE_SQL = _LOADED + """SELECT product, amount FROM p WHERE country = 'Germany'
     AND date > DATE '2019-10-15' AND amount IS NOT NULL ORDER BY amount DESC, product LIMIT 1"""
 
-# Reference SQL (DuckDB): purchases and totals per country and day.
+# Equivalent SQL (DuckDB): purchases and totals per country and day.
 PURCHASES_DAILY_TOTALS_SQL = _LOADED + """SELECT country, date, count(*)::BIGINT AS purchases,
     sum(amount) AS total FROM p WHERE date IS NOT NULL GROUP BY country, date"""

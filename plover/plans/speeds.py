@@ -156,18 +156,18 @@ def lane_speed_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
                                             F.count(F.lit(1)).alias("readings"))
 
 
-# Reference SQL (DuckDB) over ``sensor_readings``: distinct usable readings.
+# Equivalent SQL (DuckDB) over ``sensor_readings``: distinct usable readings.
 _READINGS_SQL = """WITH r AS (SELECT DISTINCT reading_id, observed_at, highway, direction, lane, latitude,
     longitude, speed FROM sensor_readings WHERE speed IS NOT NULL AND speed >= 0) """
 
-# Reference SQL (DuckDB): the average-speeds table, 5-minute windows.
+# Equivalent SQL (DuckDB): the average-speeds table, 5-minute windows.
 AVERAGE_SPEEDS_SQL = _READINGS_SQL + """, w AS (SELECT *, epoch_us(observed_at) // 300000000 * 300000000 AS ws FROM r)
 SELECT make_timestamp(ws) AT TIME ZONE 'UTC' AS window_start,
        make_timestamp(ws + 300000000) AT TIME ZONE 'UTC' AS window_end,
        highway, direction, lane, latitude, longitude, avg(speed) AS average_speed, count(*)::BIGINT AS readings
 FROM w GROUP BY ws, highway, direction, lane, latitude, longitude"""
 
-# Reference SQL (DuckDB): 60-minute windows starting every 5 minutes.
+# Equivalent SQL (DuckDB): 60-minute windows starting every 5 minutes.
 AVERAGE_SPEEDS_SLIDING_SQL = _READINGS_SQL + """, w AS (
     SELECT *, epoch_us(observed_at) // 300000000 * 300000000 - k * 300000000 AS ws
     FROM r, range(0, 12) AS g(k))
@@ -176,14 +176,14 @@ SELECT make_timestamp(ws) AT TIME ZONE 'UTC' AS window_start,
        highway, direction, lane, latitude, longitude, avg(speed) AS average_speed, count(*)::BIGINT AS readings
 FROM w GROUP BY ws, highway, direction, lane, latitude, longitude"""
 
-# Reference SQL (DuckDB): sum of lane numbers and row count per lane of the average-speeds table.
+# Equivalent SQL (DuckDB): sum of lane numbers and row count per lane of the average-speeds table.
 LANE_TOTALS_SQL = ("WITH t AS (" + AVERAGE_SPEEDS_SQL + ") SELECT lane, sum(lane)::BIGINT AS total, "
                    "count(*)::BIGINT AS readings FROM t GROUP BY lane ORDER BY total DESC")
 
-# Reference SQL (DuckDB): mean of average_speed per lane of the average-speeds table.
+# Equivalent SQL (DuckDB): mean of average_speed per lane of the average-speeds table.
 LANE_AVERAGE_SPEED_SQL = ("WITH t AS (" + AVERAGE_SPEEDS_SQL + ") SELECT lane, avg(average_speed) AS average_speed "
                           "FROM t GROUP BY lane ORDER BY average_speed DESC")
 
-# Reference SQL (DuckDB): mean speed per lane and UTC hour of day.
+# Equivalent SQL (DuckDB): mean speed per lane and UTC hour of day.
 LANE_SPEED_BY_HOUR_SQL = _READINGS_SQL + """SELECT lane, ((epoch_us(observed_at) // 3600000000) % 24)::INTEGER AS hour,
     avg(speed) AS average_speed, count(*)::BIGINT AS readings FROM r GROUP BY ALL"""

@@ -100,37 +100,37 @@ def vehicle_cells_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/cells").select(*C.CELL_COLUMNS)
 
 
-# Reference SQL (DuckDB) over ``cell_mutations``: current cells of the declared families.
+# Equivalent SQL (DuckDB) over ``cell_mutations``: current cells of the declared families.
 LATEST_CELLS_SQL = """SELECT row_key, family, qualifier, value, version FROM (
     SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, value DESC) AS r
     FROM cell_mutations WHERE family IN ('det', 'loc')) WHERE r = 1"""
 
 _LATEST = "WITH c AS (" + LATEST_CELLS_SQL + ") "
 
-# Reference SQL (DuckDB): the cells of row M100-101.
+# Equivalent SQL (DuckDB): the cells of row M100-101.
 CELLS_GET_SQL = _LATEST + "SELECT family, qualifier, value, version FROM c WHERE row_key = 'M100-101'"
 
-# Reference SQL (DuckDB): all current cells numbered in key order.
+# Equivalent SQL (DuckDB): all current cells numbered in key order.
 CELLS_SCAN_SQL = _LATEST + """SELECT row_number() OVER (ORDER BY row_key, family, qualifier) AS position,
     row_key, family, qualifier, value, version FROM c"""
 
-# Reference SQL (DuckDB): rows whose key starts with M100-1.
+# Equivalent SQL (DuckDB): rows whose key starts with M100-1.
 CELLS_PREFIX_SCAN_SQL = _LATEST + "SELECT * FROM c WHERE starts_with(row_key, 'M100-1')"
 
-# Reference SQL (DuckDB): rows with M120 <= key < M130.
+# Equivalent SQL (DuckDB): rows with M120 <= key < M130.
 CELLS_RANGE_SCAN_SQL = _LATEST + "SELECT * FROM c WHERE row_key >= 'M120' AND row_key < 'M130'"
 
-# Reference SQL (DuckDB): the current route cell of every row.
+# Equivalent SQL (DuckDB): the current route cell of every row.
 ROUTE_CELLS_SQL = _LATEST + "SELECT row_key, value, version FROM c WHERE family = 'det' AND qualifier = 'route'"
 
-# Reference SQL (DuckDB): current route cells whose value contains 88.
+# Equivalent SQL (DuckDB): current route cells whose value contains 88.
 ROUTE_VALUE_FILTER_SQL = _LATEST + """SELECT row_key, value FROM c WHERE family = 'det' AND qualifier = 'route'
     AND regexp_matches(value, '88')"""
 
-# Reference SQL (DuckDB): profile of the puts per family and qualifier.
+# Equivalent SQL (DuckDB): profile of the puts per family and qualifier.
 CELLS_DESCRIBE_SQL = """SELECT family, qualifier, count(*)::BIGINT AS puts, count(DISTINCT row_key)::BIGINT AS row_keys,
     family IN ('det', 'loc') AS declared FROM cell_mutations GROUP BY family, qualifier"""
 
-# Reference SQL (DuckDB): row keys per current route.
+# Equivalent SQL (DuckDB): row keys per current route.
 VEHICLES_PER_ROUTE_SQL = _LATEST + """SELECT value AS route, count(*)::BIGINT AS vehicles FROM c
     WHERE family = 'det' AND qualifier = 'route' GROUP BY value"""

@@ -176,7 +176,7 @@ def word_count_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_word_counts(spark, f"{run}/counts")
 
 
-# Reference SQL (DuckDB) over the ``text_lines`` table: letter-run word counts.
+# Equivalent SQL (DuckDB) over the ``text_lines`` table: letter-run word counts.
 LETTER_WORD_COUNTS_SQL = r"""
 WITH l AS (SELECT value, regexp_replace(value, '[^\p{L}]+$', '') AS s FROM text_lines),
 t AS (SELECT unnest(string_split_regex(s, '[^\p{L}]+')) AS word FROM l WHERE s <> ''
@@ -184,7 +184,7 @@ t AS (SELECT unnest(string_split_regex(s, '[^\p{L}]+')) AS word FROM l WHERE s <
 SELECT word, count(*)::BIGINT AS count FROM t GROUP BY word
 """
 
-# Reference SQL (DuckDB): the normalised word occurrences of ``text_lines``, with language.
+# Equivalent SQL (DuckDB): the normalised word occurrences of ``text_lines``, with language.
 _NORMALIZED_WORDS_SQL = r"""
 WITH l AS (SELECT CASE WHEN regexp_matches(value, '^[a-z]{2}\t') THEN substr(value, 1, 2) END AS language,
                   CASE WHEN regexp_matches(value, '^[a-z]{2}\t') THEN substr(value, 4) ELSE value END AS line
@@ -198,19 +198,19 @@ WHERE word NOT IN ('am', 'are', 'is', 'i', 'you', 'me', 'he', 'she', 'they', 'th
                    'from', 'in', 'of', 'to', 'be', 'him', 'her', 'us', 'and', 'or')
 """
 
-# Reference SQL (DuckDB): normalised word counts of whole lines (no language split).
+# Equivalent SQL (DuckDB): normalised word counts of whole lines (no language split).
 NORMALIZED_WORD_COUNTS_SQL = _NORMALIZED_WORDS_SQL.replace(
     "CASE WHEN regexp_matches(value, '^[a-z]{2}\\t') THEN substr(value, 4) ELSE value END AS line",
     "value AS line").join(["WITH x AS (", ") SELECT word, count(*)::BIGINT AS count FROM x GROUP BY word"])
 
-# Reference SQL (DuckDB): normalised word counts per language tag.
+# Equivalent SQL (DuckDB): normalised word counts per language tag.
 LANGUAGE_WORD_COUNTS_SQL = ("WITH x AS (" + _NORMALIZED_WORDS_SQL
                             + ") SELECT language, word, count(*)::BIGINT AS count FROM x GROUP BY language, word")
 
-# Reference SQL (DuckDB): the 100 most frequent normalised words.
+# Equivalent SQL (DuckDB): the 100 most frequent normalised words.
 TOP_WORDS_SQL = ("WITH c AS (" + NORMALIZED_WORD_COUNTS_SQL + ") SELECT (row_number() OVER "
                  "(ORDER BY count DESC, word))::INTEGER AS rank, word, count FROM c ORDER BY rank LIMIT 100")
 
-# Reference SQL (DuckDB): words making up at least 0.1% of all tokens, exact counts.
+# Equivalent SQL (DuckDB): words making up at least 0.1% of all tokens, exact counts.
 HEAVY_HITTER_WORDS_SQL = ("WITH c AS (" + NORMALIZED_WORD_COUNTS_SQL + ") SELECT word, count::DOUBLE AS count "
                           "FROM c WHERE count >= 0.001 * (SELECT sum(count) FROM c)")
