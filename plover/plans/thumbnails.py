@@ -18,8 +18,8 @@ from plover.sources.files import read_table
 FINALIZE = "OBJECT_FINALIZE"
 THUMBNAIL_PREFIX = "thumbnail -"
 
-# The notice table is broadcast to the object scan only below this many notices.
-NOTICE_BROADCAST_LIMIT = 1_000_000
+# The notice table (about 100 bytes a row) is broadcast to the object scan only up to this many notices.
+NOTICE_BROADCAST_LIMIT = 200_000
 
 
 def object_notification(attributes: Column | str) -> list[Column]:

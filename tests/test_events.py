@@ -118,3 +118,23 @@ def test_upsert_is_idempotent(spark, small_tables, scratch):
     again = sorted(map(tuple, spark.read.parquet(table).drop("bucket").collect()))
     assert first == again
     assert len(first) == events.loaded_events(spark, small_tables).count()
+
+
+def test_window_counts_stream_equals_batch(spark, small_tables):
+    streamed = {(r.window_start, r.eventType): r.events
+                for r in events.event_counts_per_window(spark, small_tables).collect()}
+    loaded = events.loaded_events(spark, small_tables)
+    batch = (loaded.groupBy(F.window("publish_time", "5 minutes").start.alias("ws"), "eventType").count())
+    assert streamed == {(r.ws, r.eventType): r["count"] for r in batch.collect()}
+
+
+def test_canonical_json_layout(spark, small_tables):
+    rows = events.event_to_json_canonical(spark, small_tables).collect()
+    loaded = {r.message_id: r for r in events.loaded_events(spark, small_tables).collect()}
+    assert len(rows) == len(loaded)
+    for r in rows[:500]:
+        obj = json.loads(r.json)
+        src = loaded[r.message_id]
+        expected = {k: src[k] for k in EVENT_FIELDS if src[k] is not None}
+        assert obj == expected and list(obj)[:2] == ["eventType", "eventVersion"]
+        assert " " not in r.json.replace(" ", "") and ": " not in r.json
