@@ -22,6 +22,7 @@ from plover.operators.dedup import first_arrivals
 from plover.operators.failsafe import (EVENT_FIELDS, USER_FUNCTION_ERROR, dead_letter_split,
                                        error_kind_of, error_message, failsafe_apply_column, parse_json_fields)
 from plover.operators.merge import merge_into_buckets
+from plover.operators.sketches import approx_distinct
 from plover.session import configure_json, new_run_dir
 from plover.sources.files import read_table
 from plover.sources.messages import MESSAGE_SCHEMA, named_table_stream, table_stream
@@ -111,13 +112,14 @@ def active_users_daily_approx(spark: SparkSession, tables_dir: str,
                               relative_error: float = 0.01) -> DataFrame:
     """Estimated distinct users per UTC day and device type, with exact event counts.
 
-    HyperLogLog++ sketches merge without shuffling user ids; the default
-    standard error of 1% keeps estimates well within 5%.
+    See :func:`plover.operators.sketches.approx_distinct`: sketches for large
+    groups, exact counts for groups with few users.
     """
-    events = loaded_events(spark, tables_dir).withColumn("day", utc_date("publish_time"))
-    return events.groupBy("day", "deviceType").agg(
-        F.approx_count_distinct("userID", relative_error).cast("double").alias("users"),
-        F.count(F.lit(1)).alias("events"))
+    events = (loaded_events(spark, tables_dir)
+              .select(utc_date("publish_time").alias("day"), "deviceType", "userID"))
+    counted = approx_distinct(events, ["day", "deviceType"], "userID", "users", relative_error,
+                              extra=[F.count(F.lit(1)).alias("events")])
+    return counted.select("day", "deviceType", "users", "events")
 
 
 def event_type_mix_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ from plover.functions.text import (format_counts, is_stopword, language_tag,
                                    normalize_word, strip_language_tag,
                                    tokenize_letters, tokenize_whitespace)
 from plover.operators.counting import count_per_element, top_k
+from plover.operators.sketches import approx_distinct
 from plover.sinks.files import text_sink
 from plover.sources.files import read_table, text_scan
 
@@ -95,16 +96,15 @@ def distinct_words_approx(spark: SparkSession, tables_dir: str,
                           relative_error: float = 0.01) -> DataFrame:
     """Estimated number of distinct normalised words per language tag.
 
-    HyperLogLog++ sketches are built per task and merged, so the estimate
-    needs no shuffle of the words themselves; ``relative_error`` is the
-    sketch's standard error.
+    HyperLogLog++ sketches are built per task and merged, so a large language
+    needs no shuffle of its words; languages with few words are counted
+    exactly (:func:`plover.operators.sketches.approx_distinct`).
     """
     lines = _lines(spark, tables_dir)
     tagged = lines.select(language_tag("value").alias("language"),
                           strip_language_tag("value").alias("_rest"))
     words = normalized_words(tagged, "_rest", keep=["language"])
-    return words.groupBy("language").agg(
-        F.approx_count_distinct("word", relative_error).cast("double").alias("distinct_words"))
+    return approx_distinct(words, ["language"], "word", "distinct_words", relative_error)
 
 
 def heavy_hitter_words_approx(spark: SparkSession, tables_dir: str,
