@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plover.functions.json import is_json_object_text, strict_json
-from plover.session import new_run_dir
+from plover.session import configure_json, new_run_dir
 from plover.sources.files import read_table
 
 NUMERIC_FEATURES = ["age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week"]
@@ -111,6 +111,7 @@ def parse_instances(requests: DataFrame) -> DataFrame:
 
 def batch_predict(model_dir: str, requests: DataFrame) -> DataFrame:
     """Score JSON instances with a saved model: (request_id, status, label, probability)."""
+    configure_json(requests.sparkSession)
     model = PipelineModel.load(model_dir)
     parsed = parse_instances(requests)
     ok = positive_probability(model.transform(prepare(parsed.where(F.col("status") == "ok"))))
