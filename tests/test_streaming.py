@@ -35,3 +35,26 @@ def test_word_count_stream_restart(spark, small_tables, scratch):
     got = {r.word: r["count"] for r in words.read_word_counts(spark, f"{scratch}/counts").collect()}
     expected = {r.word: r["count"] for r in words.word_count_normalized_report(spark, small_tables).collect()}
     assert got == expected
+
+
+def test_failsafe_stream_restart_keeps_each_message_once(spark, small_tables, scratch):
+    from pyspark.sql import functions as F
+
+    from plover.plans import events
+    msgs = spark.read.parquet(f"{small_tables}/tracking_messages.parquet")
+    cut = msgs.selectExpr("percentile_approx(unix_micros(arrival_time), 0.5) AS m").first().m
+    early = msgs.where(F.unix_micros("arrival_time") < cut)
+    late = msgs.where(F.unix_micros("arrival_time") >= cut)
+    early.coalesce(1).write.parquet(f"{scratch}/early")
+    late.coalesce(1).write.parquet(f"{scratch}/late")
+    source = f"{scratch}/topic"
+    _add(f"{scratch}/early", source, 0)
+    out = [f"{scratch}/events", f"{scratch}/dead", f"{scratch}/ckpt"]
+    events.failsafe_ingest_job(spark, source, *out)
+    _add(f"{scratch}/late", source, 1)
+    events.failsafe_ingest_job(spark, source, *out)
+    events.failsafe_ingest_job(spark, source, *out)
+    good = spark.read.parquet(out[0]).select("message_id")
+    bad = spark.read.parquet(out[1]).select("message_id")
+    ids = [r.message_id for r in good.unionByName(bad).collect()]
+    assert len(ids) == len(set(ids)) == msgs.select("message_id").distinct().count()
