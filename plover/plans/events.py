@@ -236,10 +236,10 @@ def raw_event_ingest_job(spark: SparkSession, topic_dir: str, table_dir: str, de
 
 
 def raw_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the raw-event ingest over the tracking table and return the events table."""
+    """Run the raw-event job (events table and archive branches) and return the events table."""
+    from plover.plans.archive import raw_event_pipeline_job
     run = new_run_dir(spark, "raw_event_ingest")
-    raw_event_ingest_job(spark, tables_dir, f"{run}/events", f"{run}/dead_letters",
-                         f"{run}/checkpoint", table_name=TRACKING_TABLE)
+    raw_event_pipeline_job(spark, tables_dir, run, table_name=TRACKING_TABLE)
     return read_batches(spark, f"{run}/events", RAW_EVENTS_SCHEMA)
 
 
