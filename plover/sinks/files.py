@@ -16,3 +16,17 @@ def parquet_append(df: DataFrame, path: str, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def table_append(df: DataFrame, table: str, schema: str | None = None) -> None:
+    """Append to the catalog table ``table``, creating it on first use.
+
+    ``schema`` (a DDL string) is the declared table schema: columns are
+    selected and cast to it, so every append has the same layout.
+    """
+    if schema:
+        from pyspark.sql import functions as F
+        from pyspark.sql.types import _parse_datatype_string
+        declared = _parse_datatype_string(schema)
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+    df.write.mode("append").format("parquet").saveAsTable(table)
