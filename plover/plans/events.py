@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from plover.functions.json import payload_text
 from plover.functions.time import server_time, utc_date
 from plover.operators.dedup import first_arrivals
 from plover.operators.failsafe import (EVENT_FIELDS, USER_FUNCTION_ERROR, dead_letter_split,
