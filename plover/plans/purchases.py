@@ -172,9 +172,15 @@ def purchase_amount_quantiles_approx(spark: SparkSession, tables_dir: str,
             .select("country", "purchases", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p95")))
 
 
-def table_preview(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
-    """Up to ``n`` loaded purchases, any of them; the limit stops the scan early."""
-    return load_purchases(spark, tables_dir).limit(n)
+def table_preview(spark: SparkSession, tables_dir: str, n: int = 1000,
+                  order_by: list[str] | None = None) -> DataFrame:
+    """Up to ``n`` loaded purchases.
+
+    Without ``order_by`` any rows are returned and the limit stops the scan
+    early; with it, the first ``n`` rows in that order (a per-partition top-n).
+    """
+    rows = load_purchases(spark, tables_dir)
+    return (rows.orderBy(*order_by) if order_by else rows).limit(n)
 
 
 def purchases_by_country_job(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,

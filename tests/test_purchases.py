@@ -68,3 +68,14 @@ def test_csv_job(spark, scratch):
     table = spark.read.parquet(f"{scratch}/table").collect()
     assert [(r.product, r.amount, r.country) for r in table] == [("Lamp, big", 12.5, "Germany")]
     assert [r.reason for r in spark.read.parquet(f"{scratch}/dead").collect()] == ["amount"]
+
+
+def test_preview_rows_are_loaded_rows(spark, small_tables):
+    loaded = [tuple(r) for r in purchases.purchases_ingest(spark, small_tables).collect()]
+    preview = [tuple(r) for r in purchases.table_preview(spark, small_tables).collect()]
+    assert len(preview) == min(1000, len(loaded))
+    from collections import Counter
+    have = Counter(loaded)
+    assert all(have[row] >= n for row, n in Counter(preview).items())
+    ordered = purchases.table_preview(spark, small_tables, 5, ["id"]).collect()
+    assert [r.id for r in ordered] == sorted(r[0] for r in loaded)[:5]
