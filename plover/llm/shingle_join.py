@@ -11,6 +11,7 @@ form, so relations between sets save most of the work:
 * Lists are sorted by size, and blocks of sets too small for the one at hand are skipped.
 * A bitmap with the parity of a set's shingles bounds the difference of two sets from
   below.  It rules out nearly all pairs that are not links.
+* A pair counts only in the first list that both sets are in.
 * When a set is clearly similar to a member of a group, its links to the other members
   follow for what is asked, and they are not computed.  Doubtful pairs are all kept.
 
@@ -38,7 +39,7 @@ ORDERS = 14
 BLOCK = 4096
 #: A bitmap shows too small a difference where shingles share a bit.  A pair is clear when it would be a link
 #: even with so many standard deviations more of such cases than expected; the next value is for another try.
-MARGINS = (5.0, 10.0, 20.0, float("inf"))
+MARGINS = (7.0, 14.0, 28.0, float("inf"))
 #: Bits of the filter that selects the sets to be compared in full; 8 MB at any number of sets.
 FILTER_BITS = 1 << 23
 REMEMBERED_WORDS = 1_000_000
@@ -81,7 +82,7 @@ def shingles(text: bytes, width: int, hashes: WordHashes) -> np.ndarray:
 
 def parity_bitmap(values: np.ndarray) -> bytes:
     """A bit for each remainder of the hashes, set when an odd number of them has it; at least as many bits as hashes."""
-    bits = max(512, 1 << (len(values) - 1).bit_length())
+    bits = max(1024, 1 << (len(values) - 1).bit_length())
     return np.packbits((np.bincount((values % np.uint64(bits)).astype(np.int64), minlength=bits) & 1).astype(bool), bitorder="little").tobytes()
 
 
@@ -118,15 +119,16 @@ def set_key(values: np.ndarray) -> int:
     return int(np.int64(np.uint64(xxhash.xxh3_64_intdigest(values.tobytes()))))
 
 
-def listed_pairs(keys: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], most: float, margin: float) -> list[tuple[int, int, bool]]:
+def listed_pairs(keys: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], earlier: np.ndarray, most: float,
+                 margin: float) -> list[tuple[int, int, bool]]:
     """Pairs of a list's sets that must be compared in full, and whether they are clear.
 
-    ``most`` is the largest difference of two linked sets as a part of their summed
-    sizes.  Sets are taken by size.  Each is compared with the smaller ones of which
+    ``earlier`` has the lists that came before this one, a row for each set.  ``most`` is
+    the largest difference of two linked sets as a part of their summed sizes.  Sets are taken by size.  Each is compared with the smaller ones of which
     enough could be shared, and with one of a group only if it is clearly similar.
     """
     order = np.lexsort((keys, sizes))
-    keys, sizes = keys[order], sizes[order]
+    keys, sizes, earlier = keys[order], sizes[order], earlier[order]
     rows = [np.frombuffer(bitmaps[k], np.uint64) for k in order]
     widths = np.array([len(r) for r in rows])
     classes = {w: (at := np.flatnonzero(widths == w), np.stack([rows[k] for k in at])) for w in np.unique(widths).tolist()}
@@ -160,19 +162,22 @@ def listed_pairs(keys: np.ndarray, sizes: np.ndarray, bitmaps: list[bytes], most
         sure = found + 2 * (1 + np.ceil(hidden + margin * np.sqrt(hidden + 1e-6))) <= allowed
         surest = np.lexsort((guess / allowed, ~sure))
         near, sure = near[surest], sure[surest]
+        new = ~(earlier[near] == earlier[k]).any(1)
         while len(near) and sure[0]:
-            pairs.append((int(keys[near[0]]), int(keys[k]), True))
+            if new[0]:
+                pairs.append((int(keys[near[0]]), int(keys[k]), True))
             group[group == group[near[0]]] = group[k]
-            apart_from = group[near] != group[k]
-            near, sure = near[apart_from], sure[apart_from]
-        pairs += [(int(keys[n]), int(keys[k]), False) for n in near]
+            rest = group[near] != group[k]
+            near, sure, new = near[rest], sure[rest], new[rest]
+        pairs += [(int(keys[n]), int(keys[k]), False) for n in near[new]]
     return pairs
 
 
 def _candidates(sets: DataFrame, work_dir: str, most: float, margin: float) -> DataFrame:
     """Pairs ``a, b, clear`` from all lists of the index."""
     spark = sets.sparkSession
-    entries = sets.select(F.explode("lists").alias("list"), "key", "n", "bitmap")
+    entries = (sets.select("lists", F.posexplode("lists").alias("order", "list"), "key", "n", "bitmap")
+               .withColumn("earlier", F.slice("lists", 1, F.col("order"))).drop("lists", "order"))
     (entries.groupBy("list").count().where(F.col("count") > BLOCK)
      .select(F.col("list").alias("_list"), F.ceil(F.col("count") / BLOCK).cast("int").alias("blocks")).write.parquet(f"{work_dir}/long-lists"))
     long_lists = spark.read.schema("_list long, blocks int").parquet(f"{work_dir}/long-lists")
@@ -191,7 +196,8 @@ def _candidates(sets: DataFrame, work_dir: str, most: float, margin: float) -> D
             found = []
             for start, end in zip(edges[:-1], edges[1:]):
                 if end - start > 1:
-                    found += listed_pairs(keys[start:end], sizes[start:end], table.column("bitmap").slice(start, end - start).to_pylist(), most, margin)
+                    found += listed_pairs(keys[start:end], sizes[start:end], table.column("bitmap").slice(start, end - start).to_pylist(),
+                                          np.array(table.column("earlier").slice(start, end - start).to_pylist(), np.int64), most, margin)
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), (pa.int64(), pa.int64(), pa.bool_()))], names=["a", "b", "clear"])
 
@@ -209,7 +215,7 @@ def _candidates(sets: DataFrame, work_dir: str, most: float, margin: float) -> D
         if waiting:
             yield from pairs_of(pa.Table.from_batches(waiting))
 
-    return (dealt.select("cell", "key", "n", "bitmap").repartition("cell").sortWithinPartitions("cell")
+    return (dealt.select("cell", "key", "n", "bitmap", "earlier").repartition("cell").sortWithinPartitions("cell")
             .mapInArrow(compared, "a long, b long, clear boolean")
             .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("clear").alias("clear")))
 
