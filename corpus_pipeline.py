@@ -31,7 +31,7 @@ def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out()))
+    model = train_toxicity(docs, read_table(spark, sf_dir, "labels").where(~held_out()), new_run_dir(spark, "toxicity"))
     return score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
 
 

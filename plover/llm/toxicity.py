@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from plover.session import new_run_dir
 from plover.sources.files import read_table
 
 #: Features are hashed to this many weights.
@@ -32,6 +33,7 @@ WEIGHTS = 1 << 20
 #: Most labelled documents that the weights are fitted on.
 SAMPLE = 10_000
 REMEMBERED_WORDS = 1_000_000
+ENCODED = "toxic int, features array<int>, sentences array<int>, n_sentences int"
 _EDGES = ".,;:!?\"'()[]{}*#$%&|"
 _BREAK = re.compile(r"\n")
 
@@ -88,7 +90,7 @@ class ToxicityModel:
 
 
 def _encode(docs: DataFrame) -> DataFrame:
-    """Features of labelled documents as two rows of 32-bit numbers: features, and the sentence of each."""
+    """Labelled documents as features, the sentence of each feature, and the number of sentences."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, list[int]] = {}
         for batch in batches:
@@ -102,41 +104,46 @@ def _encode(docs: DataFrame) -> DataFrame:
                     features += own
                     sentences += [sentence] * len(own)
                     sentence += ends_sentence(word)
-                rows.append((np.array(features, "<i4").tobytes(), np.array(sentences, "<i4").tobytes()))
+                rows.append((np.array(features, np.int32), np.array(sentences, np.int32), sentence + 1))
             if rows:
-                yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.binary()) for c in zip(*rows))],
-                                                 names=["toxic", "features", "sentences"])
+                kinds = (pa.list_(pa.int32()), pa.list_(pa.int32()), pa.int32())
+                yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))],
+                                                 names=["toxic", "features", "sentences", "n_sentences"])
 
-    return docs.select("toxic", "text").mapInArrow(encode, "toxic int, features binary, sentences binary")
+    return docs.select("toxic", "text").mapInArrow(encode, ENCODED)
 
 
-def fit_weights(labels: np.ndarray, features: list[np.ndarray], sentences: list[np.ndarray],
+def _only(encoded: DataFrame, wanted: np.ndarray) -> DataFrame:
+    """``encoded`` without features that ``wanted``, a mark for each weight, leaves out."""
+    marks = encoded.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = np.unpackbits(marks.value).astype(bool)
+        for batch in batches:
+            rows = []
+            for features, sentences in zip(batch.column(1), batch.column(2)):
+                features = features.values.to_numpy(zero_copy_only=False)
+                rows.append((features[kept[features]], sentences.values.to_numpy(zero_copy_only=False)[kept[features]]))
+            if rows:
+                yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.list_(pa.int32())) for c in zip(*rows)), batch.column(3)],
+                                                 names=batch.schema.names)
+
+    return encoded.mapInArrow(cut, ENCODED)
+
+
+def fit_weights(labels: np.ndarray, features: list[np.ndarray], sentences: list[np.ndarray], n_sentences: np.ndarray,
                 steps: int = 150, rate: float = 0.2, decay: float = 1e-5) -> ToxicityModel:
     """Fit document scores to ``labels`` by gradient descent (Adam) on the log-likelihood.
 
     ``features`` and ``sentences`` hold for each document the weight number and the
-    sentence of each feature.  Weights stay at 0 for features of fewer than three
-    documents, and for those that are not at least twice as common in toxic documents as
-    in all: they speak against toxicity or say little.
+    sentence of each feature, ``n_sentences`` how many sentences it has.
     """
     model = ToxicityModel(np.zeros(WEIGHTS, np.float32), -7.0)
-    if not len(labels) or labels.min() == labels.max():
+    if not len(labels) or labels.min() == labels.max() or not sum(map(len, features)):
         return model
-    offset, rows, of = 0, [], []
-    for n, (f, s) in enumerate(zip(features, sentences)):
-        if len(f):
-            rows.append(s + offset)
-            of.append(np.full(s[-1] + 1, n))
-            offset += int(s[-1]) + 1
-    column, row, of = np.concatenate(features), np.concatenate(rows), np.concatenate(of)
-    distinct = [np.unique(f) for f in features]
-    documents = np.bincount(np.concatenate(distinct), minlength=WEIGHTS)
-    toxic_ones = np.bincount(np.concatenate([f for f, label in zip(distinct, labels) if label]), minlength=WEIGHTS)
-    used = np.flatnonzero((documents >= 3) & (toxic_ones >= 2 * labels.mean() * documents))
-    place = np.full(WEIGHTS, -1, np.int32)
-    place[used] = np.arange(len(used))
-    column = place[column]
-    row, column = row[column >= 0], column[column >= 0]
+    offset, of = int(n_sentences.sum()), np.repeat(np.arange(len(labels)), n_sentences)
+    row = np.concatenate([s + first for s, first in zip(sentences, np.cumsum(n_sentences) - n_sentences)])
+    used, column = np.unique(np.concatenate(features), return_inverse=True)
     w, moment, square = np.zeros(len(used) + 1), np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     w[-1] = model.bias
     for step in range(1, steps + 1):
@@ -156,19 +163,29 @@ def fit_weights(labels: np.ndarray, features: list[np.ndarray], sentences: list[
     return model
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str, sample: int = SAMPLE) -> ToxicityModel:
     """Fit a model on at most ``sample`` documents of ``docs`` that ``labels`` marks.
 
     Which ones depends on their ids only.  Labels other than 0 and 1 are left out, as
     are documents without text.  Without labels of both kinds every sentence scores
     near 0.
+
+    Weights stay at 0 for features of fewer than three documents, and for those that are
+    not at least twice as common in toxic documents as in all.  These are most, and are
+    sorted out before the rest of the sample goes to the driver, which fits the weights.
     """
     chosen = (labels.where("toxic IN (0, 1) AND doc_id IS NOT NULL").select(F.col("doc_id").alias("_id"), F.col("toxic").cast("int"))
               .orderBy(F.xxhash64("_id"), "_id").limit(sample))
-    rows = _encode(docs.where("text IS NOT NULL").select("doc_id", "text")
-                   .join(chosen, F.col("doc_id") == F.col("_id"))).toPandas()
-    return fit_weights(rows["toxic"].to_numpy(), [np.frombuffer(x, "<i4") for x in rows["features"]],
-                       [np.frombuffer(x, "<i4") for x in rows["sentences"]])
+    (_encode(docs.where("text IS NOT NULL").select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id")))
+     .write.parquet(f"{work_dir}/sample"))
+    encoded = docs.sparkSession.read.schema(ENCODED).parquet(f"{work_dir}/sample")
+    share = encoded.agg(F.avg("toxic")).first()[0] or 0.0
+    counts = (encoded.select("toxic", F.explode(F.array_distinct("features")).alias("feature"))
+              .groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")))
+    wanted = np.zeros(WEIGHTS, bool)
+    wanted[[r["feature"] for r in counts.where((F.col("n") >= 3) & (F.col("toxic") >= 2 * share * F.col("n"))).select("feature").collect()]] = True
+    rows = _only(encoded, wanted).toPandas()
+    return fit_weights(rows["toxic"].to_numpy(), list(rows["features"]), list(rows["sentences"]), rows["n_sentences"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -210,7 +227,7 @@ def held_out(doc_id: str = "doc_id"):
 def documents_model(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """The model fitted on labelled documents that are not held out."""
     labels = read_table(spark, tables_dir, "labels").where(~held_out())
-    return train_toxicity(read_table(spark, tables_dir, "documents"), labels)
+    return train_toxicity(read_table(spark, tables_dir, "documents"), labels, new_run_dir(spark, "toxicity"))
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
