@@ -175,10 +175,10 @@ def train_tagger(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, sequences:
     chosen = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("_id")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
     rows = (docs.where("text RLIKE '[0-9]'").select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id"), "left_semi")
             .mapInArrow(tagged, "doc_id long, at long, x binary, y binary")
-            .orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at", "x").limit(sequences).toPandas())
-    rows = rows[rows["y"].str.len() > 0]
-    return SecretTagger().fit([np.frombuffer(x, np.float32).reshape(-1, N_FEATURES) for x in rows["x"]],
-                              [np.frombuffer(y, np.uint8) for y in rows["y"]])
+            .orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at", "x").limit(sequences).toArrow().to_pylist())
+    rows = [r for r in rows if r["y"]]
+    return SecretTagger().fit([np.frombuffer(r["x"], np.float32).reshape(-1, N_FEATURES) for r in rows],
+                              [np.frombuffer(r["y"], np.uint8) for r in rows])
 
 
 def secret_spans(text: str, tagger: SecretTagger) -> list[tuple[int, int, str]]:

@@ -184,8 +184,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, work_dir: str, sample: in
               .groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("toxic")))
     wanted = np.zeros(WEIGHTS, bool)
     wanted[[r["feature"] for r in counts.where((F.col("n") >= 3) & (F.col("toxic") >= 2 * share * F.col("n"))).select("feature").collect()]] = True
-    rows = _only(encoded, wanted).toPandas()
-    return fit_weights(rows["toxic"].to_numpy(), list(rows["features"]), list(rows["sentences"]), rows["n_sentences"].to_numpy())
+    rows = _only(encoded, wanted).toArrow()
+    features, sentences = ([x.values.to_numpy(zero_copy_only=False) for x in rows[c]] for c in ("features", "sentences"))
+    return fit_weights(rows["toxic"].to_numpy(), features, sentences, rows["n_sentences"].to_numpy())
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
