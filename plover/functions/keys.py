@@ -14,12 +14,15 @@ def hex_suffix(unique_id: Column | str) -> Column:
     """Eight lower-case hex digits derived from a unique integer id.
 
     Multiplying by an odd constant modulo 2^32 is a bijection, so distinct ids
-    below 2^32 always get distinct suffixes, while consecutive ids get
-    scattered ones (no hot spot at the end of the key space).  A reload of the
+    always get distinct suffixes, while consecutive ids get scattered ones (no
+    hot spot at the end of the key space).  Ids from 2^32 on get more digits, for
+    the bits above.  A reload of the
     same record yields the same key, so reloading adds no rows.
     """
-    scrambled = F.pmod(_col(unique_id).cast("long") * F.lit(2654435761), F.lit(1 << 32))
-    return F.lower(F.lpad(F.hex(scrambled), 8, "0"))
+    number = _col(unique_id).cast("long")
+    scrambled = F.pmod(F.pmod(number, F.lit(1 << 32)) * F.lit(1640531527), F.lit(1 << 32))
+    above = F.shiftrightunsigned(number, 32)
+    return F.lower(F.concat(F.lpad(F.hex(scrambled), 8, "0"), F.when(above == 0, "").otherwise(F.hex(above))))
 
 
 def composite_row_key(fields: list[Column | str], suffix: Column | None = None) -> Column:
@@ -40,7 +43,10 @@ def salted_row_key(key: Column | str, buckets: int = 16) -> Column:
 
 
 # Dotted-quad IPv4 literal.
-_IPV4 = r"^[0-9]{1,3}(\.[0-9]{1,3}){3}$"
+_IPV4 = r"^[0-9]{1,3}(\.[0-9]{1,3}){3}\z"
+
+# Host of an absolute http or https address, after any user name; IPv6 literals with brackets.
+_HTTP_HOST = r"^(?i:https?)://(?:[^/?#@]*@)?(\[[^\]/?#]*\]|[^/?#:\[\]\s]+)"
 
 
 def url_host(url: Column | str) -> Column:
@@ -48,10 +54,8 @@ def url_host(url: Column | str) -> Column:
 
     Bracketed IPv6 literals keep their brackets.
     """
-    u = _col(url)
-    scheme = F.lower(F.try_parse_url(u, F.lit("PROTOCOL")))
-    host = F.try_parse_url(u, F.lit("HOST"))
-    return F.when(scheme.isin("http", "https") & host.isNotNull() & (host != ""), F.lower(host))
+    host = F.regexp_extract(_col(url), _HTTP_HOST, 1)
+    return F.when(host != "", F.lower(host))
 
 
 def reverse_domain_key(host: Column | str) -> Column:

@@ -115,14 +115,14 @@ def rows_to_cells(df: DataFrame, key: str, mapping: list[tuple[str, str, str]],
 
 def cells_bulk_write(cells: DataFrame, path: str, families: list[str], partitions: int | None = None,
                      mode: str = "append") -> int:
-    """Write declared cells ordered by row key, stored by family; return the rejected count.
+    """Write declared cells stored by family, each file ordered by row key; return the rejected count.
 
     Cells of undeclared families are not written; their number is returned so
     the caller can report them.
     """
     ok = cells.where(F.col("family").isin(families))
     n = partitions or cells.sparkSession.sparkContext.defaultParallelism
-    (ok.repartitionByRange(n, "row_key").sortWithinPartitions("row_key", "family", "qualifier")
+    (ok.repartitionByRange(n, "row_key").sortWithinPartitions("family", "row_key", "qualifier")
      .write.mode(mode).partitionBy("family").parquet(path))
     return cells.where(~F.col("family").isin(families)).count()
 

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from plover.session import new_run_dir
+
 # Bits that monotonically_increasing_id() reserves for the row number inside a partition.
 _ROW_BITS = 33
 
@@ -19,29 +21,24 @@ def count_per_element(df: DataFrame, column: str, count_name: str = "count") ->
     return df.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "position",
-                      partitions: int | None = None) -> DataFrame:
+def global_row_number(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Number all rows 1, 2, 3, ... in ``order`` without a single-partition window.
 
-    The rows are range-partitioned and sorted, each partition counts its rows,
-    and a partition's offset is the sum of the counts before it (one row per
-    partition, so that table stays tiny).  Range partitioning assigns rows to
-    partitions by value alone, so the counts agree with the numbering even if a
-    partition is recomputed.
+    The rows are sorted once and written to shared storage with their partition and
+    their place in it.  Both the numbers of rows per partition and the rows themselves
+    come from that copy, so they always agree.  Rows that ``order`` doesn't tell apart
+    are ordered by a hash of their values, so that many of them can share the work.
     """
-    ordered = df.repartitionByRange(partitions, *order) if partitions else df.orderBy(*order)
-    if partitions:
-        ordered = ordered.sortWithinPartitions(*order)
-    tagged = ordered.withColumn("_rid", F.monotonically_increasing_id())
-    tagged = (tagged.withColumn("_part", F.shiftright(F.col("_rid"), _ROW_BITS))
-              .withColumn("_local", F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))))
-    offsets = (tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-               .withColumn("_offset", F.coalesce(
-                   F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0))))
-    numbered = tagged.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
-    return (numbered.withColumn(name, (F.col("_offset") + F.col("_local") + 1))
-            .drop("_rid", "_part", "_local", "_offset"))
+    spark, path = df.sparkSession, new_run_dir(df.sparkSession, "numbered")
+    ties = F.xxhash64(*[c for c, kind in df.dtypes if "map<" not in kind])
+    df.orderBy(*order, ties).withColumn("_rid", F.monotonically_increasing_id()).write.parquet(path)
+    part, place = F.shiftright("_rid", _ROW_BITS), F.col("_rid").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    stored = spark.read.parquet(path).withColumn("_part", part)
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (stored.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    return (stored.join(F.broadcast(offsets), "_part")  # one row per partition
+            .withColumn(name, F.col("_offset") + place + 1).drop("_rid", "_part", "_offset"))
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:

@@ -44,7 +44,6 @@ DEAD_LETTER_SCHEMA = ("message_id string, original binary, error_kind string, "
                       "error_message string, stacktrace string")
 
 # How long after its first arrival a redelivered copy is still recognised in a stream.
-DEFAULT_REDELIVERY_HORIZON = "7 days"
 
 # Arrival-delay buckets of the lateness histogram: name and inclusive lower bound in seconds.
 DELAY_BUCKETS = [("lt_1s", None), ("1s_1m", 1), ("1m_10m", 60), ("10m_1h", 600),
@@ -169,7 +168,7 @@ def user_number(user_id: Column) -> Column:
 
     NULL (a failure) unless the text is only ASCII digits and fits in 64 bits.
     """
-    return F.when(user_id.rlike("^[0-9]+$"), user_id.try_cast("bigint"))
+    return F.when(user_id.rlike(r"^[0-9]+\z"), user_id.try_cast("bigint"))
 
 
 def failsafe_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,18 +185,15 @@ def failsafe_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- stream jobs
 
-def tracking_stream(spark: SparkSession, topic_dir: str, table_name: str | None = None,
-                    redelivery_horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
+def tracking_stream(spark: SparkSession, topic_dir: str, table_name: str | None = None) -> DataFrame:
     """Tracking messages as a stream, redelivered copies dropped.
 
-    A copy arriving within ``redelivery_horizon`` of the first delivery of its
-    message id is dropped; the state for an id expires once the arrival-time
-    watermark has moved past that horizon.
+    The stream remembers every message id, however late its copies come.  There is
+    no watermark, as that would also drop messages that are delivered late.
     """
     stream = (named_table_stream(spark, topic_dir, table_name, TRACKING_SCHEMA) if table_name
               else table_stream(spark, topic_dir, TRACKING_SCHEMA))
-    return (stream.withWatermark("arrival_time", redelivery_horizon)
-            .dropDuplicatesWithinWatermark(["message_id"]))
+    return stream.dropDuplicates(["message_id"])
 
 
 def raw_event_rows(messages: DataFrame) -> DataFrame:

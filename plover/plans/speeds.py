@@ -30,7 +30,6 @@ _PARTIAL_SCHEMA = ("window_start timestamp, window_end timestamp, highway int, d
                    "lane bigint, latitude double, longitude double, speed_sum double, readings bigint")
 
 # How long after a reading's arrival a repeated copy is still recognised in a stream.
-DEFAULT_REPEAT_HORIZON = "1 day"
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
@@ -69,11 +68,10 @@ def average_speeds_batch(spark: SparkSession, tables_dir: str, size: str = "5 mi
 
 def average_speeds_job(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str,
                        size: str = "5 minutes", slide: str | None = None, table_name: str | None = None,
-                       repeat_horizon: str = DEFAULT_REPEAT_HORIZON, available_now: bool = True) -> None:
+                       available_now: bool = True) -> None:
     """Stream sensor readings into the average-speeds table.
 
-    Repeated readings are dropped by reading id within ``repeat_horizon`` of
-    their arrival.  Each micro-batch appends partial sums per window and lane;
+    Repeated readings are dropped by reading id, which the stream remembers.  Each micro-batch appends partial sums per window and lane;
     :func:`read_average_speeds` combines them, so a reading received days
     late still updates its window, and the stream holds no window state.
     """
@@ -85,9 +83,7 @@ def average_speeds_job(spark: SparkSession, source_dir: str, table_dir: str, che
                            T.StructField("lane", T.LongType()), T.StructField("speed", T.DoubleType())])
     source = (named_table_stream(spark, source_dir, table_name, schema) if table_name
               else table_stream(spark, source_dir, schema))
-    stream = (source
-              .withWatermark("received_at", repeat_horizon)
-              .dropDuplicatesWithinWatermark(["reading_id"]))
+    stream = source.dropDuplicates(["reading_id"])
     write = batch_partition_writer(table_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -61,6 +61,8 @@ def scratch_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="plover-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not spark.sparkContext.getCheckpointDir():

@@ -47,10 +47,10 @@ def start_foreach_batch(stream: DataFrame, fn: BatchFn, checkpoint: str,
     return writer.start()
 
 
-def drain(query: StreamingQuery, timeout_s: float = 1800.0) -> None:
-    """Wait for an available-now query to finish; stop it and fail on timeout or error."""
+def drain(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an available-now query to finish, and fail on error or after ``timeout_s``, if given."""
     finished = query.awaitTermination(timeout_s)
-    if not finished:
+    if timeout_s is not None and not finished:
         query.stop()
         raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s}s")
     error = query.exception()

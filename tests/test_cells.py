@@ -6,11 +6,11 @@ from plover.operators import cells as C
 from plover.plans import fires, vehicles
 
 PUTS = [  # made-up vehicle puts for the test
-    ("M117-223", "loc", "lat", "40.7", 1), ("M117-223", "loc", "long", "-73.9", 1),
-    ("M117-223", "det", "company", "NYC", 1), ("M117-223", "det", "route", "86", 1),
-    ("M117-391", "loc", "lat", "40.6", 1), ("M117-391", "loc", "long", "-73.8", 1),
-    ("M117-391", "det", "company", "NYC", 1), ("M117-391", "det", "route", "88", 1),
-    ("M117-391", "metrics", "speed", "30", 2),
+    ("K450-107", "loc", "lat", "12.5", 1), ("K450-107", "loc", "long", "7.25", 1),
+    ("K450-107", "det", "company", "Harbour Lines", 1), ("K450-107", "det", "route", "35", 1),
+    ("K450-352", "loc", "lat", "12.75", 1), ("K450-352", "loc", "long", "7.5", 1),
+    ("K450-352", "det", "company", "Harbour Lines", 1), ("K450-352", "det", "route", "41", 1),
+    ("K450-352", "metrics", "speed", "30", 2),
 ]
 SCHEMA = "row_key string, family string, qualifier string, value string, version long"
 
@@ -22,15 +22,15 @@ def _latest(spark, rows):
 def test_documented_operations(spark):
     cells = _latest(spark, PUTS)
     scan = [(r.row_key, r.family) for r in C.cells_scan(cells).collect()]
-    assert len(scan) == 8 and scan[0] == ("M117-223", "det") and scan[2] == ("M117-223", "loc")
-    assert C.cells_get(cells, "M117-223").count() == 4
+    assert len(scan) == 8 and scan[0] == ("K450-107", "det") and scan[2] == ("K450-107", "loc")
+    assert C.cells_get(cells, "K450-107").count() == 4
     routes = C.cells_select_columns(cells, ["det:route"])
-    assert [r.row_key for r in C.cells_value_filter(routes, "88").collect()] == ["M117-391"]
-    assert {r.row_key for r in C.cells_prefix_scan(cells, "M117-2").collect()} == {"M117-223"}
-    more = _latest(spark, PUTS + [("M118-001", "det", "route", "188", 1)])
-    assert C.cells_value_filter(C.cells_select_columns(more, ["det:route"]), "88").count() == 2
-    moved = _latest(spark, PUTS + [("M117-391", "det", "route", "90", 2)])
-    assert C.cells_value_filter(C.cells_select_columns(moved, ["det:route"]), "88").count() == 0
+    assert [r.row_key for r in C.cells_value_filter(routes, "41").collect()] == ["K450-352"]
+    assert {r.row_key for r in C.cells_prefix_scan(cells, "K450-1").collect()} == {"K450-107"}
+    more = _latest(spark, PUTS + [("K451-009", "det", "route", "141", 1)])
+    assert C.cells_value_filter(C.cells_select_columns(more, ["det:route"]), "41").count() == 2
+    moved = _latest(spark, PUTS + [("K450-352", "det", "route", "90", 2)])
+    assert C.cells_value_filter(C.cells_select_columns(moved, ["det:route"]), "41").count() == 0
 
 
 def test_ties_and_prefix_range_law(spark, small_tables):
@@ -62,10 +62,10 @@ def test_fire_cells(spark, small_tables):
 
 
 def test_fire_csv_reload_adds_nothing(spark, scratch):
-    src = f"{scratch}/f.csv"
+    src = f"{scratch}/f.csv"  # a record made up for the test, twice
     with open(src, "w", encoding="utf-8") as fh:
         fh.write("X,Y,month,day,FFMC,DMC,DC,ISI,temp,RH,wind,rain,area\n"
-                 "7,5,mar,fri,86.2,26.2,94.3,5.1,8.2,51,6.7,0,0\n7,5,mar,fri,86.2,26.2,94.3,5.1,8.2,51,6.7,0,0\n")
+                 "4,3,jul,sun,61.5,12.5,208.25,3.5,19.5,33,2.5,0,1.75\n4,3,jul,sun,61.5,12.5,208.25,3.5,19.5,33,2.5,0,1.75\n")
     fires.wide_column_load_job(spark, src, f"{scratch}/cells")
     first = spark.read.parquet(f"{scratch}/cells").count()
     fires.wide_column_load_job(spark, src, f"{scratch}/cells")
