@@ -2,7 +2,7 @@
 
 Decoding runs in Arrow batches through a pandas UDF; each image is a few
 kilobytes, so the per-row Python work is a small helper and the batch, join
-and write work stays in Spark.  Supported input: non-interlaced 8-bit PNG in
+and write work stays in Spark.  Supported input: 8-bit PNG, interlaced or not, in
 gray, RGB or RGBA (plus palette and gray-with-alpha, expanded).  Anything
 else, including truncated files and files with a bad checksum, is reported as
 corrupt.
@@ -24,6 +24,9 @@ PNG_SIGNATURE = b"\x89PNG\r\n\x1a\n"
 # Channels per PNG colour type: gray, RGB, palette, gray+alpha, RGBA.
 _CHANNELS = {0: 1, 2: 3, 3: 1, 4: 2, 6: 4}
 
+# The seven passes of an interlaced PNG: first column and row, and the steps between them.
+INTERLACED = [(0, 0, 8, 8), (4, 0, 8, 8), (0, 4, 4, 8), (2, 0, 4, 4), (0, 2, 2, 4), (1, 0, 2, 2), (0, 1, 1, 2)]
+
 THUMBNAIL_SCHEMA = T.StructType([T.StructField("status", T.StringType()),
                                  T.StructField("width", T.IntegerType()),
                                  T.StructField("height", T.IntegerType()),
@@ -62,38 +65,38 @@ def _paeth(a: int, b: int, c: int) -> int:
 
 def _unfilter(raw: bytes, width: int, height: int, bpp: int) -> np.ndarray:
     stride = width * bpp
-    if len(raw) != height * (stride + 1):
-        raise InvalidImage("image data has the wrong size")
-    out = np.zeros((height, stride), dtype=np.uint8)
-    prev = np.zeros(stride, dtype=np.int64)
-    for y in range(height):
-        kind = raw[y * (stride + 1)]
-        line = np.frombuffer(raw, dtype=np.uint8, count=stride, offset=y * (stride + 1) + 1).astype(np.int64)
+    lines = np.frombuffer(raw, np.uint8).reshape(height, stride + 1)
+    out = np.zeros((height, stride), np.uint8)
+    above = np.zeros(stride, np.uint8)
+    for y, (kind, line) in enumerate(zip(lines[:, 0].tolist(), lines[:, 1:])):
         if kind == 0:
-            cur = line
+            out[y] = line
+        elif kind == 1:
+            out[y] = np.cumsum(line.reshape(width, bpp), axis=0, dtype=np.uint8).reshape(stride)
         elif kind == 2:
-            cur = (line + prev) & 0xFF
-        elif kind in (1, 3, 4):
-            cur = line.copy()
+            out[y] = line + above
+        elif kind in (3, 4):
+            now, up = line.tolist(), above.tolist()
             for x in range(stride):
-                left = cur[x - bpp] if x >= bpp else 0
-                if kind == 1:
-                    pred = left
-                elif kind == 3:
-                    pred = (left + prev[x]) >> 1
-                else:
-                    pred = _paeth(left, prev[x], prev[x - bpp] if x >= bpp else 0)
-                cur[x] = (cur[x] + pred) & 0xFF
+                left, corner = (now[x - bpp], up[x - bpp]) if x >= bpp else (0, 0)
+                now[x] = (now[x] + ((left + up[x]) >> 1 if kind == 3 else _paeth(left, up[x], corner))) & 0xFF
+            out[y] = now
         else:
             raise InvalidImage("unknown filter type")
-        out[y] = cur
-        prev = cur
+        above = out[y]
     return out
 
 
-def decode_png(data: bytes) -> np.ndarray:
-    """Pixels of an 8-bit PNG as an array of shape (height, width, channels)."""
-    if data is None or not data.startswith(PNG_SIGNATURE):
+def decode_png(data: bytes | None) -> np.ndarray:
+    """Pixels of an 8-bit PNG as an array of shape (height, width, channels); :class:`InvalidImage` for anything else."""
+    try:
+        return _decoded(data or b"")
+    except (ValueError, struct.error, zlib.error) as error:
+        raise InvalidImage(str(error)) from error
+
+
+def _decoded(data: bytes) -> np.ndarray:
+    if not data.startswith(PNG_SIGNATURE):
         raise InvalidImage("not a PNG")
     header, idat, palette, alpha, ended = None, [], None, None, False
     for kind, body in _chunks(data):
@@ -113,14 +116,20 @@ def decode_png(data: bytes) -> np.ndarray:
     if header is None or not ended or not idat:
         raise InvalidImage("missing chunks")
     width, height, depth, color, _, _, interlace = header
-    if depth != 8 or color not in _CHANNELS or interlace != 0 or width == 0 or height == 0:
+    if depth != 8 or color not in _CHANNELS or interlace > 1 or width == 0 or height == 0:
         raise InvalidImage("unsupported PNG layout")
-    try:
-        raw = zlib.decompress(b"".join(idat))
-    except zlib.error as exc:
-        raise InvalidImage("corrupt image data") from exc
     bpp = _CHANNELS[color]
-    pixels = _unfilter(raw, width, height, bpp).reshape(height, width, bpp)
+    passes = [(x, y, dx, dy, -((x - width) // dx), -((y - height) // dy))
+              for x, y, dx, dy in (INTERLACED if interlace else [(0, 0, 1, 1)]) if x < width and y < height]
+    sizes = [h * (w * bpp + 1) for *_, w, h in passes]
+    unpacker = zlib.decompressobj()
+    raw = unpacker.decompress(b"".join(idat), sum(sizes) + 1)  # no more, whatever the file claims
+    if len(raw) != sum(sizes) or not unpacker.eof:
+        raise InvalidImage("image data has the wrong size")
+    pixels, at = np.zeros((height, width, bpp), np.uint8), 0
+    for (x, y, dx, dy, w, h), size in zip(passes, sizes):
+        pixels[y::dy, x::dx] = _unfilter(raw[at:at + size], w, h, bpp).reshape(h, w, bpp)
+        at += size
     if color == 3:
         if palette is None or int(pixels.max()) >= len(palette):
             raise InvalidImage("bad palette index")

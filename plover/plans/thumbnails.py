@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from plover.operators.images import thumbnail_column
 from plover.sources.files import read_table
@@ -18,9 +17,6 @@ from plover.sources.files import read_table
 FINALIZE = "OBJECT_FINALIZE"
 THUMBNAIL_PREFIX = "thumbnail -"
 
-# The notice table (about 100 bytes a row) is broadcast to the object scan only up to this many notices.
-NOTICE_BROADCAST_LIMIT = 200_000
-
 
 def object_notification(attributes: Column | str) -> list[Column]:
     """``bucket``, ``object`` and output ``name`` read from notification attributes."""
@@ -39,18 +35,15 @@ def finalized_notices(notices: DataFrame) -> DataFrame:
 def object_fetch(notices: DataFrame, objects: DataFrame) -> DataFrame:
     """Attach to each notice the content of the object it names (NULL when none).
 
-    The notice side is broadcast when its size is below the limit, so the
-    object table is scanned once and only named objects go on to decoding;
-    the newest generation wins when a name was uploaded more than once.
+    Names are matched first, without any content; the newest generation wins when a
+    name was uploaded more than once.  Content is then fetched for the matched objects only.
     """
-    keyed = objects.select(F.col("bucket").alias("_b"), F.col("name").alias("_n"), "generation", "content")
-    small = notices.count() <= NOTICE_BROADCAST_LIMIT
-    side = F.broadcast(notices) if small else notices
-    matched = keyed.join(side, (keyed["_b"] == side["bucket"]) & (keyed["_n"] == side["object"]))
-    newest = Window.partitionBy("message_id").orderBy(F.col("generation").desc())
-    matched = (matched.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1)
-               .select("message_id", "content"))
-    return notices.join(matched, "message_id", "left")
+    names = objects.select(F.col("bucket").alias("_b"), F.col("name").alias("_n"), "generation", "object_id")
+    matched = (notices.join(names, (F.col("bucket") == F.col("_b")) & (F.col("object") == F.col("_n")), "left")
+               .groupBy(*notices.columns).agg(F.max_by("object_id", "generation").alias("_object")))
+    content = objects.select(F.col("object_id").alias("_id"), "content")
+    wanted = content.join(matched.select("_object").distinct(), F.col("_id") == F.col("_object"), "left_semi")
+    return matched.join(wanted, F.col("_object") == F.col("_id"), "left").drop("_object", "_id")
 
 
 def thumbnail_rows(notices: DataFrame, objects: DataFrame, width: int = 300, height: int = 300) -> DataFrame:

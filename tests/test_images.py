@@ -6,8 +6,9 @@ import struct
 import zlib
 
 import numpy as np
+import pytest
 
-from plover.operators.images import decode_png, resize_nearest
+from plover.operators.images import INTERLACED, InvalidImage, decode_png, resize_nearest
 from plover.plans import thumbnails
 
 
@@ -74,3 +75,22 @@ def test_thumbnail_rows(spark, scratch):
     assert (img[:, :150] == [10, 20, 30]).all() and (img[:, 150:] == [40, 50, 60]).all()
     assert rows["2"].n_channels == 1 and len(rows["2"].data) == 300 * 300
     assert rows["3"].data is None and rows["4"].width is None
+
+
+def test_interlaced_and_malformed():
+    px = (np.arange(9 * 7 * 3) * 11 % 256).astype(np.uint8).reshape(9, 7, 3)
+    parts = [px[y::dy, x::dx] for x, y, dx, dy in INTERLACED]
+    raw = b"".join(b"\0" + row.tobytes() for part in parts for row in part)
+
+    def chunk(kind, body):
+        return struct.pack(">I", len(body)) + kind + body + struct.pack(">I", zlib.crc32(kind + body))
+
+    def png(header, *extra):
+        return (b"\x89PNG\r\n\x1a\n" + chunk(b"IHDR", header) + b"".join(extra)
+                + chunk(b"IDAT", zlib.compress(raw)) + chunk(b"IEND", b""))
+
+    header = struct.pack(">IIBBBBB", 7, 9, 8, 2, 0, 0, 1)
+    assert np.array_equal(decode_png(png(header)), px)
+    for broken in (png(header[:5]), png(header, chunk(b"PLTE", b"1234")), png(struct.pack(">IIBBBBB", 1 << 30, 1 << 30, 8, 2, 0, 0, 0)), b""):
+        with pytest.raises(InvalidImage):
+            decode_png(broken)
