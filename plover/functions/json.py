@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 # JSON's insignificant white space.
 _JSON_SPACE = "[ \\t\\n\\r]"
 
-# A JSON number token.
-_JSON_NUMBER = "-?(?:0|[1-9][0-9]*)(?:\\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# The tokens of a JSON text: strings, single punctuation characters, and numbers or names.
+_JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[{}\[\],:]|[^\s{}\[\],:"]+'
 
 
 def _col(c: Column | str) -> Column:
@@ -47,6 +47,22 @@ def is_json_object_text(text: Column | str) -> Column:
     return _col(text).rlike(f"^{_JSON_SPACE}*\\{{")
 
 
+def _written_value(text: Column, key: str) -> Column:
+    """The last value of the top-level field ``key`` as written, for values of a single token."""
+    start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("is_value"), F.lit("").alias("name"),
+                     F.lit(None).cast("string").alias("found"))
+
+    def step(seen, token):
+        top = seen["depth"] == 1
+        depth = seen["depth"] + F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        name = F.when(top & ~seen["is_value"] & token.startswith('"'), token).otherwise(seen["name"])
+        found = F.when(top & seen["is_value"] & (seen["name"] == f'"{key}"'), token).otherwise(seen["found"])
+        return F.struct(depth.alias("depth"), (top & (token == ":")).alias("is_value"), name.alias("name"),
+                        found.alias("found"))
+
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_JSON_TOKEN), F.lit(0)), start, step)["found"]
+
+
 def field_text(doc: Column, text: Column | str, key: str) -> Column:
     """Text of the top-level field ``key`` of the parsed object ``doc``.
 
@@ -57,12 +73,7 @@ def field_text(doc: Column, text: Column | str, key: str) -> Column:
     text = _col(text)
     value = F.try_variant_get(doc, f"$['{key}']", "variant")
     kind = F.schema_of_variant(value)
-    written = F.filter(
-        F.regexp_extract_all(text, F.lit(f'"{key}"{_JSON_SPACE}*:{_JSON_SPACE}*({_JSON_NUMBER})'), F.lit(1)),
-        lambda c: c.cast("double") == F.try_variant_get(value, "$", "double"))
-    number_text = F.coalesce(
-        F.element_at(written, -1),
-        F.from_json(text, f"`{key}` string").getField(key))
+    number_text = F.coalesce(_written_value(text, key), F.try_variant_get(value, "$", "string"))
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(F.is_variant_null(value), F.lit("null"))
             .when(kind == "STRING", F.try_variant_get(value, "$", "string"))

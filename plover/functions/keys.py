@@ -16,8 +16,8 @@ def hex_suffix(unique_id: Column | str) -> Column:
     Multiplying by an odd constant modulo 2^32 is a bijection, so distinct ids
     always get distinct suffixes, while consecutive ids get scattered ones (no
     hot spot at the end of the key space).  Ids from 2^32 on get more digits, for
-    the bits above.  A reload of the
-    same record yields the same key, so reloading adds no rows.
+    the bits above.  A reload of the same record yields the same key, so reloading
+    adds no rows.
     """
     number = _col(unique_id).cast("long")
     scrambled = F.pmod(F.pmod(number, F.lit(1 << 32)) * F.lit(1640531527), F.lit(1 << 32))
@@ -69,19 +69,16 @@ def key_prefix_filter(fields: list[str], prefix: str, separator: str = "#") -> C
     """A predicate on the key's source columns implied by ``key.startswith(prefix)``.
 
     For a composite key ``f1#f2#...#`` the prefix ``a#b#c`` means ``f1 = a``,
-    ``f2 = b`` and ``f3`` starting with ``c``.  Unlike a filter on the computed
-    key, these comparisons reach the Parquet scan.  Rows whose fields contain
-    the separator are always let through, so the predicate never drops a row
-    the key filter would keep; apply the key filter as well for the exact result.
+    ``f2 = b`` and ``f3`` starting with ``c``.  A field that holds the separator
+    itself may cover several parts of the prefix, so it only has to start with its
+    part and a separator.  Unlike a filter on the computed key, these comparisons
+    reach the Parquet scan and can skip row groups.  Apply the key filter as well
+    for the exact result.
     """
-    pieces = prefix.split(separator)
-    cond = F.lit(True)
-    for name, value in zip(fields, pieces[:-1]):
+    *whole, last = prefix.split(separator)
+    cond = F.col(fields[len(whole)]).startswith(last) if len(whole) < len(fields) and last else F.lit(True)
+    for name, value in reversed(list(zip(fields, whole))):
         c = F.col(name)
-        cond = cond & ((c.isNull() | (c == "")) if value == "" else (c == value))
-    if len(pieces) - 1 < len(fields) and pieces[-1]:
-        cond = cond & F.col(fields[len(pieces) - 1]).startswith(pieces[-1])
-    has_separator = F.lit(False)
-    for name in fields:
-        has_separator = has_separator | F.col(name).contains(separator)
-    return cond | has_separator
+        equal = (c.isNull() | (c == "")) if value == "" else (c == value)
+        cond = (equal & cond) | c.startswith(value + separator)
+    return cond

@@ -11,10 +11,11 @@ from __future__ import annotations
 import traceback
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from plover.functions.json import field_text, is_json_object_text, payload_text, strict_json
 
@@ -26,6 +27,9 @@ PARSE_ERROR = "parse"
 MISSING_KEY_ERROR = "missing_key"
 USER_FUNCTION_ERROR = "user_function"
 
+# What is kept of an exception besides its kind.
+ERROR_DETAILS = ("error_type", "error_message", "stacktrace")
+
 _ERROR_MESSAGES = {
     PARSE_ERROR: "payload is not one strict JSON object",
     MISSING_KEY_ERROR: "a required key is missing",
@@ -91,61 +95,49 @@ def error_message(kind: Column | str) -> Column:
     return F.coalesce(expr, F.concat(kind, F.lit(": failed")))
 
 
-def failsafe_apply_column(df: DataFrame, fn: Callable[[Column], Column], source: str,
-                          target: str, kind: str = USER_FUNCTION_ERROR) -> DataFrame:
-    """Apply a column function to ``source`` on rows that have not failed.
+def failsafe_apply_column(df: DataFrame, value: Column, target: str,
+                          kind: str = USER_FUNCTION_ERROR) -> DataFrame:
+    """Add ``value`` as ``target`` on rows that have not failed.
 
-    ``fn`` returns NULL to signal failure (use the ``try_*`` functions for
-    conversions).  A failure sets ``error_kind`` to ``kind`` on that row only;
-    ``target`` holds the result on rows without error and NULL otherwise.
+    NULL signals failure (use the ``try_*`` functions for conversions).  It sets
+    ``error_kind`` to ``kind`` on that row only.
     """
     ok = F.col("error_kind").isNull()
-    result = F.when(ok, fn(F.col(source)))
-    df = df.withColumn("_result", result)
-    df = df.withColumn("error_kind", F.when(ok & F.col("_result").isNull(), F.lit(kind))
-                       .otherwise(F.col("error_kind")))
-    return (df.withColumn(target, F.when(F.col("error_kind").isNull(), F.col("_result")))
-            .drop("_result"))
+    df = df.withColumn(target, F.when(ok, value))
+    return df.withColumn("error_kind", F.when(ok & F.col(target).isNull(), F.lit(kind)).otherwise(F.col("error_kind")))
 
 
-def failsafe_apply_python(df: DataFrame, fn: Callable[[object], object], source: str,
-                          target: str, target_type: T.DataType,
-                          kind: str = USER_FUNCTION_ERROR) -> DataFrame:
-    """Apply an arbitrary Python function to ``source``, capturing per-row failures.
+def failsafe_apply_python(df: DataFrame, fn: Callable[[dict], object], fields: list[str], target: str,
+                          target_type: str, kind: str = USER_FUNCTION_ERROR) -> DataFrame:
+    """Apply a Python function to the ``fields`` of each row, given as a dict.
 
-    Rows travel to Python in Arrow batches.  An exception raised by ``fn`` is
-    recorded on its row as ``error_kind = kind`` with the exception text in
-    ``error_message`` and the traceback in ``stacktrace``; the other rows of the
-    batch are unaffected.  Rows that failed earlier are not passed to ``fn``.
+    Rows travel to Python in Arrow batches.  An exception raised by ``fn`` is recorded
+    on its row: ``error_kind`` is ``kind``, and ``error_type``, ``error_message`` and
+    ``stacktrace`` hold its class name, text and traceback.  The other rows are
+    unaffected.  Rows that failed earlier are not passed to ``fn``.
     """
-    out_schema = T.StructType(
-        [f for f in df.schema.fields if f.name not in (target, "error_message", "stacktrace")]
-        + [T.StructField(target, target_type), T.StructField("error_message", T.StringType()),
-           T.StructField("stacktrace", T.StringType())])
-    names = [f.name for f in out_schema.fields]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            results, messages, traces, kinds = [], [], [], []
-            for value, prior in zip(pdf[source], pdf["error_kind"]):
-                if prior is not None and not (isinstance(prior, float) and pd.isna(prior)):
-                    results.append(None); messages.append(None); traces.append(None)
-                    kinds.append(prior)
-                    continue
-                try:
-                    results.append(fn(value)); messages.append(None); traces.append(None)
-                    kinds.append(None)
-                except Exception as exc:
-                    results.append(None); messages.append(f"{kind}: {exc}")
-                    traces.append(traceback.format_exc()); kinds.append(kind)
-            pdf = pdf.drop(columns=[c for c in (target, "error_message", "stacktrace") if c in pdf])
-            pdf["error_kind"] = kinds
-            pdf[target] = pd.Series(results, dtype="object")
-            pdf["error_message"] = messages
-            pdf["stacktrace"] = traces
-            yield pdf[names]
-
-    return df.mapInPandas(run, out_schema)
+    kept = [f for f in df.schema.fields if f.name not in (target, "error_kind", *ERROR_DETAILS)]
+    schema = T.StructType(list(kept))
+    for name, data_type in [(target, target_type), *((c, "string") for c in ("error_kind", *ERROR_DETAILS))]:
+        schema = schema.add(name, T.DataType.fromDDL(data_type))
+
+    def outcome(values: dict, earlier: str | None) -> tuple:
+        if earlier is not None:
+            return None, earlier, None, None, None
+        try:
+            return fn(values), None, None, None, None
+        except Exception as error:
+            return None, kind, type(error).__name__, str(error), traceback.format_exc()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = to_arrow_schema(schema)
+        for batch in batches:
+            rows = zip(batch.select(fields).to_pylist(), batch.column("error_kind").to_pylist())
+            results = list(zip(*(outcome(*row) for row in rows))) or [()] * 5
+            added = [pa.array(c, types.field(len(kept) + k).type) for k, c in enumerate(results)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), *added], names=schema.names)
+
+    return df.mapInArrow(run, schema)
 
 
 def dead_letter_split(df: DataFrame) -> tuple[DataFrame, DataFrame]:

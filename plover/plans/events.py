@@ -11,20 +11,25 @@ short strings per message instead of whole payloads.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from plover.functions.json import payload_text
 from plover.functions.time import server_time, utc_date
 from plover.operators.dedup import first_arrivals
-from plover.operators.failsafe import (EVENT_FIELDS, USER_FUNCTION_ERROR, dead_letter_split,
-                                       error_kind_of, error_message, failsafe_apply_column, parse_json_fields)
-from plover.operators.merge import merge_into_buckets
+from plover.operators.failsafe import (ERROR_DETAILS, EVENT_FIELDS, REQUIRED_FIELDS, dead_letter_split, error_kind_of,
+                                       error_message, failsafe_apply_column, failsafe_apply_python, parse_json_fields)
+from plover.operators.merge import merge_batch, read_merged
 from plover.operators.sketches import approx_distinct
 from plover.session import configure_json, new_run_dir
 from plover.sources.files import read_table
-from plover.sources.messages import MESSAGE_SCHEMA, named_table_stream, table_stream
+from plover.sources.messages import MESSAGE_SCHEMA, message_stream_attrs, named_table_stream, table_stream
 from plover.streaming.runner import (batch_partition_writer, drain, read_batches,
                                      start_foreach_batch)
 
@@ -40,10 +45,11 @@ RAW_EVENTS_SCHEMA = "eventType string, eventVersion string, serverTime string, m
 TYPED_EVENTS_SCHEMA = ("message_id string, eventType string, eventVersion string, "
                        "userID string, deviceType string, original binary")
 
-DEAD_LETTER_SCHEMA = ("message_id string, original binary, error_kind string, "
+DEAD_LETTER_SCHEMA = ("message_id string, original binary, error_kind string, error_type string, "
                       "error_message string, stacktrace string")
 
-# How long after its first arrival a redelivered copy is still recognised in a stream.
+# When one of the replayed subscriptions stops for a while.
+SUBSCRIPTION_STOP = dt.datetime(2024, 3, 16, tzinfo=dt.timezone.utc)
 
 # Arrival-delay buckets of the lateness histogram: name and inclusive lower bound in seconds.
 DELAY_BUCKETS = [("lt_1s", None), ("1s_1m", 1), ("1m_10m", 60), ("10m_1h", 600),
@@ -106,16 +112,11 @@ def active_users_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                   F.count(F.lit(1)).alias("events"))
 
 
-def active_users_daily_approx(spark: SparkSession, tables_dir: str,
-                              relative_error: float = 0.01) -> DataFrame:
-    """Estimated distinct users per UTC day and device type, with exact event counts.
-
-    See :func:`plover.operators.sketches.approx_distinct`: sketches for large
-    groups, exact counts for groups with few users.
-    """
+def active_users_daily_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct users per UTC day and device type, with exact event counts."""
     events = (loaded_events(spark, tables_dir)
               .select(utc_date("publish_time").alias("day"), "deviceType", "userID"))
-    counted = approx_distinct(events, ["day", "deviceType"], "userID", "users", relative_error,
+    counted = approx_distinct(events, ["day", "deviceType"], "userID", "users",
                               extra=[F.count(F.lit(1)).alias("events")])
     return counted.select("day", "deviceType", "users", "events")
 
@@ -172,15 +173,42 @@ def user_number(user_id: Column) -> Column:
 
 
 def failsafe_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Failsafe load with a user function turning userID into an integer.
+    """Failsafe load with a column function turning userID into an integer.
 
     Rows that failed to load are not passed to the function; a function
     failure is recorded as ``error_kind = 'user_function'`` on its row only.
     """
-    configure_json(spark)
-    parsed = parsed_messages(tracking_messages(spark, tables_dir))
-    applied = failsafe_apply_column(parsed, user_number, "userID", "user_number", USER_FUNCTION_ERROR)
-    return applied.select("message_id", "user_number", "error_kind")
+    good, failed = _loaded_with(spark, tables_dir, user_number(F.col("userID")), "user_number", "bigint")
+    return good.select("message_id", "user_number", F.lit(None).cast("string").alias("error_kind")).unionByName(
+        failed.select("message_id", F.lit(None).cast("bigint").alias("user_number"), "error_kind"))
+
+
+def version_number(event: dict) -> int:
+    """The number in an event version such as ``V12``; events without a device type are an error."""
+    if event["deviceType"] is None:
+        raise LookupError("no deviceType")
+    if not re.fullmatch("V[0-9]{1,9}", event["eventVersion"]):
+        raise ValueError(f"bad eventVersion: {event['eventVersion']}")
+    return int(event["eventVersion"][1:])
+
+
+def failsafe_python_function(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failsafe load with a Python function, each exception kept with its traceback on its own row."""
+    good, failed = _loaded_with(spark, tables_dir, version_number, "version_number", "int")
+    raised = F.col("error_type").isNotNull()
+    nothing = F.lit(None).cast("string")
+    return good.select("message_id", "version_number", *[nothing.alias(c) for c in ("error_kind", *ERROR_DETAILS)]).unionByName(
+        failed.select("message_id", F.lit(None).cast("int").alias("version_number"), "error_kind",
+                      *[F.when(raised, F.col(c)).alias(c) for c in ERROR_DETAILS]))
+
+
+def _loaded_with(spark: SparkSession, tables_dir: str, function, name: str, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Run the failsafe load with ``function``; returns its events table and its dead letters."""
+    run = new_run_dir(spark, "failsafe")
+    failsafe_ingest_job(spark, tables_dir, f"{run}/events", f"{run}/dead_letters", f"{run}/checkpoint",
+                        function=function, result=(name, kind), table_name=TRACKING_TABLE)
+    return (read_batches(spark, f"{run}/events", f"{TYPED_EVENTS_SCHEMA}, {name} {kind}"),
+            read_batches(spark, f"{run}/dead_letters", DEAD_LETTER_SCHEMA))
 
 
 # --------------------------------------------------------------------------- stream jobs
@@ -203,15 +231,21 @@ def raw_event_rows(messages: DataFrame) -> DataFrame:
                          server_time().alias("serverTime"), "message", "error_kind")
 
 
+def dead_letters(failed: DataFrame) -> DataFrame:
+    """Failed rows in the dead-letter layout; only exceptions of Python functions have a type and a trace."""
+    details = {c: F.col(c) if c in failed.columns else F.lit(None).cast("string") for c in ERROR_DETAILS}
+    details["error_message"] = F.coalesce(details["error_message"], error_message("error_kind"))
+    return failed.select("message_id", F.col("payload").alias("original"), "error_kind",
+                         *[c.alias(name) for name, c in details.items()])
+
+
 def raw_event_ingest_job(spark: SparkSession, topic_dir: str, table_dir: str, dead_letter_dir: str,
                          checkpoint: str, table_name: str | None = None,
                          available_now: bool = True) -> None:
     """Stream tracking messages into the raw events table, failures to dead letters.
 
     The events table holds four strings (type, version, server time, message)
-    and is created on the first batch, then appended to.  The job has its own
-    checkpoint, so it recovers independently of any other query that reads the
-    same topic, such as the archive.
+    and is created on the first batch, then appended to.
     """
     configure_json(spark)
     rows = raw_event_rows(tracking_stream(spark, topic_dir, table_name))
@@ -222,9 +256,7 @@ def raw_event_ingest_job(spark: SparkSession, topic_dir: str, table_dir: str, de
         batch = batch.persist()
         good, failed = dead_letter_split(batch)
         write_events(good.select("eventType", "eventVersion", "serverTime", "message"), batch_id)
-        write_failed(failed.select("message_id", F.col("payload").alias("original"), "error_kind",
-                                   error_message("error_kind").alias("error_message"),
-                                   F.lit(None).cast("string").alias("stacktrace")), batch_id)
+        write_failed(dead_letters(failed), batch_id)
         batch.unpersist()
 
     drain(start_foreach_batch(rows, sink, checkpoint, available_now=available_now))
@@ -238,30 +270,35 @@ def raw_event_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, f"{run}/events", RAW_EVENTS_SCHEMA)
 
 
-def failsafe_ingest_job(spark: SparkSession, topic_dir: str, table_dir: str, dead_letter_dir: str,
-                        checkpoint: str, fn=None, table_name: str | None = None,
+def failsafe_ingest_job(spark: SparkSession, topic_dir: str, table_dir: str, dead_letter_dir: str, checkpoint: str,
+                        fields: list[str] = EVENT_FIELDS, required: list[str] = REQUIRED_FIELDS,
+                        function: Column | Callable[[dict], object] | None = None,
+                        result: tuple[str, str] = ("result", "string"), table_name: str | None = None,
                         available_now: bool = True) -> None:
-    """Stream tracking messages into the typed events table with a dead-letter table.
+    """Stream messages into a table of their top-level JSON ``fields``, with a dead-letter table.
 
-    ``fn`` is an optional column function applied to ``userID`` of loaded rows
-    (NULL result = failure, recorded as ``user_function``).  Good rows are
-    appended to ``table_dir``; failed rows with their original bytes, error
-    message and trace to ``dead_letter_dir``.
+    ``function`` is a column expression over the fields, NULL meaning failure, or a Python
+    function of a dict of them, which fails by raising.  Its values are stored in the column
+    ``result``, a name and a type; a failure is recorded as ``user_function``.  Good rows are
+    appended to ``table_dir``; failed rows with their original bytes, error message and, for
+    Python functions, traceback to ``dead_letter_dir``.
     """
     configure_json(spark)
-    parsed = parse_json_fields(tracking_stream(spark, topic_dir, table_name))
-    if fn is not None:
-        parsed = failsafe_apply_column(parsed, fn, "userID", "_fn_result")
+    parsed = parse_json_fields(tracking_stream(spark, topic_dir, table_name), fields=fields, required=required)
+    columns = ["message_id", *fields, F.col("payload").alias("original")]
+    if function is not None:
+        name, kind = result
+        parsed = (failsafe_apply_column(parsed, function.cast(kind), name) if isinstance(function, Column)
+                  else failsafe_apply_python(parsed, function, fields, name, kind))
+        columns.append(name)
     write_events = batch_partition_writer(table_dir)
     write_failed = batch_partition_writer(dead_letter_dir)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         good, failed = dead_letter_split(batch)
-        write_events(good.select("message_id", *EVENT_FIELDS, F.col("payload").alias("original")), batch_id)
-        write_failed(failed.select("message_id", F.col("payload").alias("original"), "error_kind",
-                                   error_message("error_kind").alias("error_message"),
-                                   F.lit(None).cast("string").alias("stacktrace")), batch_id)
+        write_events(good.select(*columns), batch_id)
+        write_failed(dead_letters(failed), batch_id)
         batch.unpersist()
 
     drain(start_foreach_batch(parsed, sink, checkpoint, available_now=available_now))
@@ -280,28 +317,103 @@ def failsafe_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return good.unionByName(failed)
 
 
+# A known fault of the event producer: the quotation mark that ends the value of eventVersion is missing.
+UNCLOSED_VERSION = r'^(\{"eventType":"[^",{}\\]*","eventVersion":"[^",{}\\]*)(?=,"|\}\z)'
+
+# The batch of the events table that holds recovered dead letters.
+RECOVERED_BATCH = -1
+
+
+def recovered_letters(letters: DataFrame) -> DataFrame:
+    """Dead letters parsed again after closing an unclosed eventVersion; ``first_error`` is their earlier ``error_kind``."""
+    text = F.regexp_replace(payload_text("original"), UNCLOSED_VERSION, '$1"')
+    again = letters.select("message_id", "original", F.col("error_kind").alias("first_error"), F.encode(text, "UTF-8").alias("payload"))
+    return parse_json_fields(again)
+
+
+def dead_letter_replay_job(spark: SparkSession, dead_letter_dir: str, table_dir: str) -> None:
+    """Load the dead letters that can be repaired into the events table.
+
+    They form one batch of that table, which each replay replaces, so no event is added
+    twice.  Dead letters stay where they are, with their original payload.
+    """
+    configure_json(spark)
+    good, _ = dead_letter_split(recovered_letters(read_batches(spark, dead_letter_dir, DEAD_LETTER_SCHEMA)))
+    batch_partition_writer(table_dir)(good.select("message_id", *EVENT_FIELDS, "original"), RECOVERED_BATCH)
+
+
+def dead_letter_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the failsafe load, replay its dead letters and tell what became of each."""
+    run = new_run_dir(spark, "dead_letter_replay")
+    failsafe_ingest_job(spark, tables_dir, f"{run}/events", f"{run}/dead_letters", f"{run}/checkpoint", table_name=TRACKING_TABLE)
+    dead_letter_replay_job(spark, f"{run}/dead_letters", f"{run}/events")
+    letters = recovered_letters(read_batches(spark, f"{run}/dead_letters", DEAD_LETTER_SCHEMA))
+    return letters.select("message_id", "first_error", "error_kind", *EVENT_FIELDS)
+
+
+SUBSCRIBED_SCHEMA = "message_id string, run int, payload binary, origin string, arrival_time timestamp"
+
+
+def earliest_deliveries(rows: DataFrame) -> DataFrame:
+    """One row per message id, with all values of its earliest arrival."""
+    rest = [c for c in rows.columns if c != "message_id"]
+    first = rows.groupBy("message_id").agg(F.min_by(F.struct(*rest), "arrival_time").alias("_first"))
+    return first.select("message_id", "_first.*")
+
+
+def subscription_ingest_job(spark: SparkSession, topic_dir: str, table_dir: str, places_dir: str,
+                            subscription: str = "topic", run: int = 1) -> None:
+    """Load what the topic holds and ``subscription`` has not read yet, payload and origin attribute.
+
+    Each subscription has its own place in the topic, kept under its name in
+    ``places_dir``, and its own folder in the table.  ``run`` is stored with the rows.
+    """
+    stream = message_stream_attrs(spark, topic_dir, extra_fields=TRACKING_SCHEMA.fields[-1:])
+    rows = stream.select("message_id", F.lit(run).alias("run"), "payload",
+                         F.try_element_at("attributes", F.lit("origin")).alias("origin"), "arrival_time")
+    table = f"{table_dir}/{subscription}"
+    drain(start_foreach_batch(rows, lambda batch, n: merge_batch(table, batch, earliest_deliveries, n),
+                              f"{places_dir}/{subscription}"))
+
+
+def subscription_ingest(spark: SparkSession, tables_dir: str, stop: dt.datetime = SUBSCRIPTION_STOP) -> DataFrame:
+    """Deliver the recorded messages to two subscriptions, of which ``audit`` stops at ``stop`` and resumes."""
+    run = new_run_dir(spark, "subscriptions")
+    topic, stored = f"{run}/topic", (f"{run}/messages", f"{run}/places")
+    messages = tracking_messages(spark, tables_dir)
+    messages.where(F.col("arrival_time") < F.lit(stop)).write.parquet(topic)
+    subscription_ingest_job(spark, topic, *stored, "audit", run=1)
+    messages.where(F.col("arrival_time") >= F.lit(stop)).write.mode("append").parquet(topic)
+    subscription_ingest_job(spark, topic, *stored, "audit", run=2)
+    subscription_ingest_job(spark, topic, *stored, "events", run=1)
+    events, audit = (read_merged(spark, f"{stored[0]}/{name}", earliest_deliveries, SUBSCRIBED_SCHEMA)
+                     .select(F.lit(name).alias("subscription"), "message_id", "run", "payload", "origin")
+                     for name in ("events", "audit"))
+    return events.unionByName(audit)
+
+
+DISTINCT_MESSAGES_SCHEMA = "message_id string, payload binary, publish_time timestamp, arrival_time timestamp"
+
+
 def earliest_copies(rows: DataFrame) -> DataFrame:
     """One row per message id with its earliest arrival (copies share payload and publish time)."""
     return first_arrivals(rows.select("message_id", "payload", "publish_time", "arrival_time"))
 
 
 def message_dedup_job(spark: SparkSession, topic_dir: str, table_dir: str, checkpoint: str,
-                      table_name: str | None = None, buckets: int = 16,
-                      available_now: bool = True) -> None:
+                      table_name: str | None = None, available_now: bool = True) -> None:
     """Stream messages into a table holding each message id once, from its first arrival.
 
-    Each micro-batch keeps the earliest copy of every id it holds and merges
-    those into the table by message id, keeping the earlier arrival.  The merge
-    is idempotent, so a replayed batch changes nothing, and a redelivery
-    arriving any time later -- or a copy that the source delivers out of
-    arrival order -- can never add a second row or displace the first arrival.
+    Each micro-batch is merged into the table by message id, keeping the earliest
+    arrival.  A replayed batch changes nothing, and a redelivery arriving any time
+    later -- or a copy that the source delivers out of arrival order -- can never
+    add a second row or displace the first arrival.
     """
     stream = (named_table_stream(spark, topic_dir, table_name, TRACKING_SCHEMA) if table_name
               else table_stream(spark, topic_dir, TRACKING_SCHEMA))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_into_buckets(spark, table_dir, earliest_copies(batch), ["message_id"], earliest_copies,
-                           buckets)
+        merge_batch(table_dir, batch, earliest_copies, batch_id)
 
     drain(start_foreach_batch(stream, sink, checkpoint, available_now=available_now))
 
@@ -310,7 +422,7 @@ def message_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each tracking message once, from its first arrival."""
     run = new_run_dir(spark, "message_dedup")
     message_dedup_job(spark, tables_dir, f"{run}/messages", f"{run}/checkpoint", table_name=TRACKING_TABLE)
-    return spark.read.parquet(f"{run}/messages").select("message_id", "payload", "publish_time", "arrival_time")
+    return read_merged(spark, f"{run}/messages", earliest_copies, DISTINCT_MESSAGES_SCHEMA)
 
 
 def event_counts_job(spark: SparkSession, topic_dir: str, table_dir: str, checkpoint: str,
@@ -365,36 +477,32 @@ def parsed_upsert_rows(messages: DataFrame) -> DataFrame:
     return rows.where(F.col("_code") == 0).drop("_code")
 
 
-def merge_raw_events(spark: SparkSession, table_dir: str, batch: DataFrame, buckets: int = 16) -> None:
+def latest_events(rows: DataFrame) -> DataFrame:
+    """One row per event; copies differ in their arrival only, of which the latest stays."""
+    return (rows.groupBy("message_id", "eventType", "eventVersion", "message")
+            .agg(F.max("last_arrival").alias("last_arrival")))
+
+
+def merge_raw_events(table_dir: str, messages: DataFrame, batch_id: int) -> None:
     """Merge a batch of messages into the events table keyed by message_id.
 
     New ids are inserted; known ids keep their fields and take the later
-    arrival.  Re-merging the same batch changes nothing.
+    arrival.  Merging the same messages again changes nothing.
     """
-    def resolve(rows: DataFrame) -> DataFrame:
-        return (rows.groupBy("message_id", "eventType", "eventVersion", "message")
-                .agg(F.max("last_arrival").alias("last_arrival")))
+    merge_batch(table_dir, parsed_upsert_rows(messages), latest_events, batch_id)
 
-    merge_into_buckets(spark, table_dir, parsed_upsert_rows(batch), ["message_id"], resolve,
-                       buckets, RAW_UPSERT_SCHEMA)
 
+def read_raw_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    return read_merged(spark, table_dir, latest_events, RAW_UPSERT_SCHEMA)
 
-def raw_events_upsert(spark: SparkSession, tables_dir: str, batch_days: int = 7) -> DataFrame:
-    """Build the events table by merging the tracking messages in arrival-time batches."""
+
+def raw_events_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the tracking messages into an events table, merging each micro-batch."""
     configure_json(spark)
     run = new_run_dir(spark, "raw_events_upsert")
-    messages = tracking_messages(spark, tables_dir)
-    bounds = messages.agg(F.min("arrival_time").alias("lo"), F.max("arrival_time").alias("hi")).first()
-    if bounds["lo"] is None:
-        return spark.createDataFrame([], RAW_UPSERT_SCHEMA)
-    import datetime as _dt
-    start, step = bounds["lo"], _dt.timedelta(days=batch_days)
-    while start <= bounds["hi"]:
-        batch = messages.where((F.col("arrival_time") >= F.lit(start))
-                               & (F.col("arrival_time") < F.lit(start + step)))
-        merge_raw_events(spark, f"{run}/events", batch)
-        start += step
-    return spark.read.parquet(f"{run}/events").drop("bucket")
+    stream = named_table_stream(spark, tables_dir, TRACKING_TABLE, TRACKING_SCHEMA)
+    drain(start_foreach_batch(stream, lambda batch, n: merge_raw_events(f"{run}/events", batch, n), f"{run}/checkpoint"))
+    return read_raw_events(spark, f"{run}/events")
 
 
 # Equivalent SQL (DuckDB) over ``tracking_messages``: messages per UTC publish day and delay bucket.

@@ -16,7 +16,7 @@ from plover.functions.values import amount_ok, amount_value, date_ok, date_value
 from plover.operators.counting import global_row_number
 from plover.session import new_run_dir
 from plover.sources.files import csv_scan, read_table
-from plover.sources.messages import named_table_stream, table_stream
+from plover.sources.messages import message_stream, named_table_stream, table_stream
 from plover.streaming.runner import batch_partition_writer, drain, read_batches, start_foreach_batch
 
 PURCHASE_FIELDS = ["id", "product", "amount", "country", "date"]
@@ -83,13 +83,17 @@ def loaded(typed: DataFrame) -> DataFrame:
 
 
 def load_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed purchases table the load produces from ``purchase_rows``."""
-    return loaded(messages_to_purchases(purchases_to_messages(spark, tables_dir)))
+    """The typed purchases table the load produces from ``purchase_rows``.
+
+    Reports type the rows directly: the messages between them and the table carry the
+    same strings, and without them filters on products and countries reach the scan.
+    """
+    return loaded(typed_purchases(purchase_rows(spark, tables_dir)))
 
 
 def purchases_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Loaded purchases: one row per input row whose amount and date are readable."""
-    return load_purchases(spark, tables_dir)
+    """Loaded purchases, by way of messages: one row per input row whose amount and date are readable."""
+    return loaded(messages_to_purchases(purchases_to_messages(spark, tables_dir)))
 
 
 def purchase_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,21 +103,24 @@ def purchase_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def purchases_ingest_job(spark: SparkSession, csv_path: str, topic_dir: str, table_dir: str,
-                         dead_letter_dir: str) -> None:
-    """The whole load from a CSV file: publish messages, then load the topic.
+                         dead_letter_dir: str, checkpoint: str) -> None:
+    """The whole load from a CSV file: publish its rows as messages, then load what is new in the topic.
 
     The table and the dead-letter table are created on the first load and
-    appended to afterwards; a dead letter keeps the original message and the
-    reason.
+    appended to afterwards; ``checkpoint`` remembers which messages were loaded.  A dead
+    letter keeps the original message and the reason.
     """
     rows = csv_scan(spark, csv_path).select(*PURCHASE_FIELDS)
     publish_messages(purchases_to_message_rows(rows), topic_dir)
-    messages = spark.read.parquet(topic_dir).select(F.col("payload").cast("string").alias("payload"))
-    typed = messages_to_purchases(messages).persist()
-    loaded(typed).write.mode("append").parquet(table_dir)
-    (typed.where(F.col("reason").isNotNull()).select("original", "reason")
-     .write.mode("append").parquet(dead_letter_dir))
-    typed.unpersist()
+    write_purchases, write_failed = batch_partition_writer(table_dir), batch_partition_writer(dead_letter_dir)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        typed = messages_to_purchases(batch.select(F.col("payload").cast("string").alias("payload"))).persist()
+        write_purchases(loaded(typed), batch_id)
+        write_failed(typed.where(F.col("reason").isNotNull()).select("original", "reason"), batch_id)
+        typed.unpersist()
+
+    drain(start_foreach_batch(message_stream(spark, topic_dir), sink, checkpoint))
 
 
 def count_per_country(purchases: DataFrame) -> DataFrame:

@@ -10,11 +10,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from plover.functions.keys import salted_row_key, salt_bucket
 from plover.operators import cells as C
 from plover.operators.counting import global_row_number
-from plover.operators.merge import merge_into_buckets
+from plover.operators.merge import merge_batch, read_merged
 from plover.session import new_run_dir
 from plover.sources.files import read_table
 
@@ -83,11 +84,12 @@ def salted_keys(spark: SparkSession, tables_dir: str, buckets: int = 16) -> Data
                        salted_row_key("row_key", buckets).alias("salted_key"))
 
 
-def merge_cells(spark: SparkSession, table_dir: str, puts: DataFrame, buckets: int = 16) -> None:
+CELLS_SCHEMA = "row_key string, family string, qualifier string, value string, version bigint"
+
+
+def merge_cells(table_dir: str, puts: DataFrame, batch_id: int) -> None:
     """Merge a batch of puts into the stored cell table; each cell keeps its newest value."""
-    merge_into_buckets(spark, table_dir, C.declared_cells(puts, VEHICLE_FAMILIES).select(*C.CELL_COLUMNS),
-                       ["row_key"], C.resolve_versions, buckets,
-                       "row_key string, family string, qualifier string, value string, version bigint")
+    merge_batch(table_dir, C.declared_cells(puts, VEHICLE_FAMILIES).select(*C.CELL_COLUMNS), C.resolve_versions, batch_id)
 
 
 def vehicle_cells_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,9 +97,46 @@ def vehicle_cells_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = new_run_dir(spark, "vehicle_cells")
     puts = cell_mutations(spark, tables_dir)
     split = int(UPSERT_SPLIT.timestamp()) * 1_000_000
-    merge_cells(spark, f"{run}/cells", puts.where(F.col("version") < split))
-    merge_cells(spark, f"{run}/cells", puts.where(F.col("version") >= split))
-    return spark.read.parquet(f"{run}/cells").select(*C.CELL_COLUMNS)
+    merge_cells(f"{run}/cells", puts.where(F.col("version") < split), 0)
+    merge_cells(f"{run}/cells", puts.where(F.col("version") >= split), 1)
+    return read_merged(spark, f"{run}/cells", C.resolve_versions, CELLS_SCHEMA)
+
+
+# Length of the pieces that a vehicle's history is cut into, in microseconds, so that no vehicle needs a task of its own.
+HISTORY_PIECE = 86_400_000_000
+
+HISTORY_CELLS = {"company": ("det", "company"), "route": ("det", "route"), "lat": ("loc", "lat"), "long": ("loc", "long")}
+
+
+def vehicle_history(cells: DataFrame) -> DataFrame:
+    """Each position of each vehicle, with the company and route it had at that time.
+
+    Values are those of the newest puts up to the position's version.  They are looked
+    up in pieces of a day; what a piece needs from earlier ones is one row per day.
+    ``promoted_key`` sorts positions by company, route, time and vehicle.
+    """
+    put = {name: (F.col("family") == f) & (F.col("qualifier") == q) for name, (f, q) in HISTORY_CELLS.items()}
+    states = (cells.groupBy("row_key", "version").agg(*[F.max(F.when(at, F.col("value"))).alias(n) for n, at in put.items()])
+              .withColumn("_piece", F.floor(F.col("version") / HISTORY_PIECE)))
+    ends = states.groupBy("row_key", "_piece").agg(*[
+        F.max(F.when(F.col(n).isNotNull(), F.struct("version", n)))[n].alias(n) for n in put])
+    earlier = Window.partitionBy("row_key").orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    before = ends.select("row_key", "_piece", *[F.last(n, ignorenulls=True).over(earlier).alias(f"_{n}") for n in put])
+    so_far = Window.partitionBy("row_key", "_piece").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
+    current = [F.last(n, ignorenulls=True).over(so_far).alias(n) for n in put]
+    filled = (states.select("row_key", "_piece", "version", (F.col("lat").isNotNull() | F.col("long").isNotNull()).alias("_moved"), *current)
+              .where("_moved").join(before, ["row_key", "_piece"])
+              .select("row_key", "version", *[F.coalesce(n, f"_{n}").alias(n) for n in put]))
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("company", "route", "version", "row_key")]
+    return filled.select("row_key", "version", F.concat_ws("#", *parts).alias("promoted_key"), *put)
+
+
+def vehicle_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the position history of all vehicles in the order of its promoted key, and read it back."""
+    run = new_run_dir(spark, "vehicle_history")
+    cells = C.declared_cells(cell_mutations(spark, tables_dir), VEHICLE_FAMILIES)
+    vehicle_history(cells).orderBy("promoted_key").write.parquet(f"{run}/history")
+    return spark.read.parquet(f"{run}/history")
 
 
 # Equivalent SQL (DuckDB) over ``cell_mutations``: current cells of the declared families.
@@ -134,3 +173,15 @@ CELLS_DESCRIBE_SQL = """SELECT family, qualifier, count(*)::BIGINT AS puts, coun
 # Equivalent SQL (DuckDB): row keys per current route.
 VEHICLES_PER_ROUTE_SQL = _LATEST + """SELECT value AS route, count(*)::BIGINT AS vehicles FROM c
     WHERE family = 'det' AND qualifier = 'route' GROUP BY value"""
+
+# Equivalent SQL (DuckDB) over ``cell_mutations``: each position with what was current at its version.
+VEHICLE_HISTORY_SQL = """WITH c AS (SELECT row_key, version, family || ':' || qualifier AS name, max(value) AS value
+    FROM cell_mutations WHERE family IN ('det', 'loc') GROUP BY ALL),
+h AS (SELECT p.row_key, p.version, c.name, max_by(c.value, c.version) AS value
+      FROM (SELECT DISTINCT row_key, version FROM c WHERE name IN ('loc:lat', 'loc:long')) p
+      JOIN c ON c.row_key = p.row_key AND c.version <= p.version GROUP BY ALL),
+w AS (SELECT row_key, version, max(value) FILTER (WHERE name = 'det:company') AS company,
+             max(value) FILTER (WHERE name = 'det:route') AS route, max(value) FILTER (WHERE name = 'loc:lat') AS lat,
+             max(value) FILTER (WHERE name = 'loc:long') AS long FROM h GROUP BY row_key, version)
+SELECT row_key, version, coalesce(company, '') || '#' || coalesce(route, '') || '#' || version || '#' || row_key AS promoted_key,
+       company, route, lat, long FROM w"""

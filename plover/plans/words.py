@@ -92,19 +92,13 @@ def top_words(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     return best.select("rank", "word", "count")
 
 
-def distinct_words_approx(spark: SparkSession, tables_dir: str,
-                          relative_error: float = 0.01) -> DataFrame:
-    """Estimated number of distinct normalised words per language tag.
-
-    HyperLogLog++ sketches are built per task and merged, so a large language
-    needs no shuffle of its words; languages with few words are counted
-    exactly (:func:`plover.operators.sketches.approx_distinct`).
-    """
+def distinct_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of distinct normalised words per language tag, without a shuffle of the words."""
     lines = _lines(spark, tables_dir)
     tagged = lines.select(language_tag("value").alias("language"),
                           strip_language_tag("value").alias("_rest"))
     words = normalized_words(tagged, "_rest", keep=["language"])
-    return approx_distinct(words, ["language"], "word", "distinct_words", relative_error)
+    return approx_distinct(words, ["language"], "word", "distinct_words")
 
 
 def heavy_hitter_words_approx(spark: SparkSession, tables_dir: str,

@@ -4,7 +4,7 @@ Jobs that keep state between runs (stream checkpoints, staged tables, saved
 models) write under the folder named by the session setting
 ``spark.checkpoint.dir``, which a cluster points at shared storage.  Only when
 the setting is absent -- a local run or a test -- is a fresh local folder
-created and recorded in the session.
+created for the session.
 """
 
 from __future__ import annotations
@@ -54,8 +54,8 @@ def scratch_root(spark: SparkSession) -> str:
     """The shared folder for job state, from ``spark.checkpoint.dir``.
 
     When the session names none (local runs and tests), a new local folder is
-    created and recorded both as the setting and as the context's checkpoint
-    directory, so ``DataFrame.checkpoint`` works as well.
+    created and recorded as the context's checkpoint directory, so
+    ``DataFrame.checkpoint`` works as well.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
@@ -64,7 +64,6 @@ def scratch_root(spark: SparkSession) -> str:
         if not spark.sparkContext.master.startswith("local["):
             raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="plover-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")

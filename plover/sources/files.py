@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -10,6 +11,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows of ``schema`` if nothing was stored there yet."""
+    nothing = spark.createDataFrame([], schema)
+    try:
+        return spark.read.schema(schema).parquet(path).select(*nothing.columns)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return nothing
+
+
 def text_scan(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of the text files at ``path``, empty lines included.
 
@@ -24,7 +36,7 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     No type inference takes place, so ``18`` stays ``"18"``; quoted fields may
     contain commas and doubled quotes.  Empty fields read as ``""``.
     """
-    df = (spark.read.option("header", True).option("inferSchema", False)
+    df = (spark.read.option("header", True).option("multiLine", True).option("inferSchema", False)
           .option("escape", '"').option("nullValue", None)
           .option("emptyValue", "").csv(path))
     return df.fillna("")

@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from plover.sources.files import read_stored
+
 BatchFn = Callable[[DataFrame, int], None]
 
 
@@ -58,17 +60,9 @@ def drain(query: StreamingQuery, timeout_s: float | None = None) -> None:
         raise RuntimeError(f"streaming query failed: {error}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None,
-                 fmt: str = "parquet") -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table written by :func:`batch_partition_writer`, without the batch column.
 
-    Returns an empty DataFrame of ``schema`` when no batch has been written yet.
+    Returns no rows of ``schema`` when no batch has been written yet.
     """
-    from pyspark.sql.utils import AnalysisException
-    try:
-        df = spark.read.format(fmt).load(path)
-    except AnalysisException:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
-    return df.drop("batch_id")
+    return read_stored(spark, path, schema)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -13,8 +12,6 @@ from plover.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("plover-tests", master="local[4]", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="plover-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -7,6 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from plover.operators.failsafe import EVENT_FIELDS, parse_json_fields
+from plover.operators.merge import compact
 from plover.plans import events
 
 
@@ -53,6 +54,8 @@ FIXTURE_PAYLOADS = [
     b'[1]', b'', b'a\xff', b"{'eventType':'x','eventVersion':'V1'}",
     b'{"eventType":"x","eventVersion":"V1"} trailing',
     b'{"eventType":"x","eventVersion":1.50e3,"userID":100042,"deviceType":[1]}',
+    b'{"eventType":"x","eventVersion":1.0,"x":{"eventVersion":1.00},"y":[{"userID":3}]}',
+    b'{"x":"\\"eventVersion\\":7","eventType":"x","eventVersion":7.0,"userID":12345678901234567890.50}',
     b' {"eventType" : "S\xc3\xa9" , "eventVersion":"V1"} ',
 ]
 
@@ -112,11 +115,15 @@ def test_user_function_marks_only_its_rows(spark, small_tables):
 def test_upsert_is_idempotent(spark, small_tables, scratch):
     msgs = spark.read.parquet(f"{small_tables}/tracking_messages.parquet")
     table = f"{scratch}/events"
-    events.merge_raw_events(spark, table, msgs)
-    first = sorted(map(tuple, spark.read.parquet(table).drop("bucket").collect()))
-    events.merge_raw_events(spark, table, msgs)
-    again = sorted(map(tuple, spark.read.parquet(table).drop("bucket").collect()))
+    events.merge_raw_events(table, msgs.limit(0), 0)
+    assert events.read_raw_events(spark, table).count() == 0
+    events.merge_raw_events(table, msgs, 1)
+    first = sorted(map(tuple, events.read_raw_events(spark, table).collect()))
+    events.merge_raw_events(table, msgs, 2)
+    again = sorted(map(tuple, events.read_raw_events(spark, table).collect()))
     assert first == again
+    compact(spark, table, f"{scratch}/compacted", events.latest_events, events.RAW_UPSERT_SCHEMA)
+    assert first == sorted(map(tuple, spark.read.parquet(f"{scratch}/compacted/batch_id=2").collect()))
     assert len(first) == events.loaded_events(spark, small_tables).count()
 
 
@@ -138,3 +145,60 @@ def test_canonical_json_layout(spark, small_tables):
         expected = {k: src[k] for k in EVENT_FIELDS if src[k] is not None}
         assert obj == expected and list(obj)[:2] == ["eventType", "eventVersion"]
         assert " " not in r.json.replace(" ", "") and ": " not in r.json
+
+
+def test_python_function_load(spark, small_tables):
+    rows = {r.message_id: r for r in events.failsafe_python_function(spark, small_tables).collect()}
+    loaded = events.loaded_events(spark, small_tables).collect()
+    for r in loaded:
+        row = rows.pop(r.message_id)
+        try:
+            assert row.version_number == events.version_number(r.asDict()) and row.error_kind is None
+        except (LookupError, ValueError) as error:
+            assert (row.error_kind, row.error_type, row.error_message) == ("user_function", type(error).__name__, str(error))
+            assert row.error_type in row.stacktrace and str(error) in row.stacktrace
+    assert {(r.error_kind in ("parse", "missing_key"), r.stacktrace) for r in rows.values()} == {(True, None)}
+
+
+def test_repaired_dead_letters_load_once(spark, scratch):
+    fixed = b'{"eventType":"Login","eventVersion":"V1,"userID":"7"}'  # broken on purpose, as are the others
+    letters = [("1", fixed, "parse"), ("2", b'{"eventType":"Login","eventVersion":"V1}', "parse"),
+               ("3", b'{"eventType":"Login","eventVersion":"V1} ', "parse"), ("4", b'{"eventType":"a"}', "missing_key")]
+    (spark.createDataFrame(letters, "message_id string, original binary, error_kind string")
+     .write.parquet(f"{scratch}/dead/batch_id=0"))
+    for _ in range(2):
+        events.dead_letter_replay_job(spark, f"{scratch}/dead", f"{scratch}/events")
+        rows = spark.read.parquet(f"{scratch}/events").orderBy("message_id").collect()
+        assert [(r.message_id, r.eventVersion, r.userID) for r in rows] == [("1", "V1", "7"), ("2", "V1", None)]
+        assert bytes(rows[0].original) == fixed
+
+
+def test_subscriptions_keep_their_own_place(spark, small_tables):
+    rows = events.subscription_ingest(spark, small_tables).collect()
+    by_name = {name: {r.message_id: r for r in rows if r.subscription == name} for name in ("events", "audit")}
+    first = {}
+    for r in events.tracking_messages(spark, small_tables).collect():
+        if r.message_id not in first or r.arrival_time < first[r.message_id].arrival_time:
+            first[r.message_id] = r
+    assert len(rows) == 2 * len(first)
+    for key, r in first.items():
+        for name, got in by_name.items():
+            late = r.arrival_time >= events.SUBSCRIPTION_STOP.replace(tzinfo=None)
+            assert got[key].run == (2 if late and name == "audit" else 1)
+            assert (got[key].payload, got[key].origin) == (r.payload, (r.attributes or {}).get("origin"))
+
+
+def test_messages_delivered_a_month_late_are_kept_once(spark, small_tables, scratch):
+    """A second file holds a message from a month earlier and a copy of one that is already loaded."""
+    payload = F.lit('{"eventType":"Login","eventVersion":"V1"}').cast("binary")
+    at = F.lit("2024-03-30 00:00:00").cast("timestamp")
+    rows = spark.range(3).select(F.col("id").cast("string").alias("message_id"), payload.alias("payload"),
+                                 F.lit(None).cast("map<string,string>").alias("attributes"), at.alias("publish_time"), at.alias("arrival_time"))
+    out = [f"{scratch}/{name}" for name in ("topic", "events", "dead", "checkpoint")]
+    rows.where("message_id > 0").write.parquet(out[0])
+    events.failsafe_ingest_job(spark, *out)
+    month = F.expr("INTERVAL 30 DAYS")
+    early = rows.where("message_id < 2").withColumn("publish_time", at - month).withColumn("arrival_time", at - month)
+    early.write.mode("append").parquet(out[0])
+    events.failsafe_ingest_job(spark, *out)
+    assert sorted(r.message_id for r in spark.read.parquet(out[1]).collect()) == ["0", "1", "2"]

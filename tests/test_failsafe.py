@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from plover.operators.failsafe import failsafe_apply_python, failsafe_wrap, parse_json_fields
 from plover.plans.events import event_to_json, user_number
@@ -20,14 +19,14 @@ def _parsed(spark):
 
 
 def test_python_function_failures_stay_on_their_rows(spark):
-    def to_int(value):
-        return int(value)  # raises on None and on non-digits
+    def to_int(event):
+        return int(event["userID"])  # raises on None and on non-digits
 
-    out = failsafe_apply_python(_parsed(spark), to_int, "userID", "user_number", T.LongType())
+    out = failsafe_apply_python(_parsed(spark), to_int, ["userID"], "user_number", "bigint")
     rows = {r.message_id: r for r in out.collect()}
     assert rows["0"].user_number == 12 and rows["0"].error_kind is None
     assert rows["1"].error_kind == "user_function" and "invalid literal" in rows["1"].error_message
-    assert "Traceback" in rows["1"].stacktrace
+    assert "Traceback" in rows["1"].stacktrace and rows["1"].error_type == "ValueError"
     assert rows["2"].error_kind == "user_function"
     assert rows["3"].error_kind == "parse" and rows["3"].stacktrace is None
 

@@ -64,10 +64,19 @@ def test_csv_job(spark, scratch):
     src = f"{scratch}/p.csv"
     with open(src, "w", encoding="utf-8") as fh:
         fh.write('id,product,amount,country,date\n1,"Lamp, big",12.50,Germany,2019-10-16\n2,Cup,$3,,2019-01-01\n')
-    purchases.purchases_ingest_job(spark, src, f"{scratch}/topic", f"{scratch}/table", f"{scratch}/dead")
+    out = [f"{scratch}/{name}" for name in ("topic", "table", "dead", "checkpoint")]
+    purchases.purchases_ingest_job(spark, src, *out)
     table = spark.read.parquet(f"{scratch}/table").collect()
     assert [(r.product, r.amount, r.country) for r in table] == [("Lamp, big", 12.5, "Germany")]
     assert [r.reason for r in spark.read.parquet(f"{scratch}/dead").collect()] == ["amount"]
+    for loads in (2, 3):  # each load adds the rows of its file and nothing else
+        purchases.purchases_ingest_job(spark, src, *out)
+        assert spark.read.parquet(f"{scratch}/table").count() == spark.read.parquet(f"{scratch}/dead").count() == loads
+
+
+def test_country_filter_reaches_the_scan(spark, small_tables):
+    filtered = purchases.purchases_filter(purchases.load_purchases(spark, small_tables))
+    assert "EqualTo(country,Germany)" in filtered._jdf.queryExecution().executedPlan().toString()
 
 
 def test_preview_rows_are_loaded_rows(spark, small_tables):
