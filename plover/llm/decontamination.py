@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from plover.sources.files import read_table
 
-#: Words in a window, and how many of them at least must be literal.
+#: Words in a window, a power of two, and how many of them at least must be literal.
 WINDOW, LITERAL = 8, 4
 #: Bits of the filter that lets most windows of documents skip the join; 1 MB at any size of the benchmark.
 FILTER_BITS = 1 << 23
@@ -51,7 +51,7 @@ def word_type(word: str) -> tuple[str, str]:
 
 
 class WordTable(dict):
-    """Numbers words as they first come, with the hashes of what stands for them."""
+    """Numbers words as they first come, -1 for mere punctuation, with the hashes of what stands for them."""
 
     def __init__(self):
         super().__init__()
@@ -59,41 +59,47 @@ class WordTable(dict):
 
     def forget(self) -> None:
         self.clear()
-        self.first, self.inside, self.ends, self.bare = [], [], [], []
+        self.bare = []
+        self.first, self.inside, self.ends = np.zeros(1024, np.uint64), np.zeros(1024, np.uint64), np.zeros(1024, bool)
 
     def __missing__(self, word: str) -> int:
         import xxhash
-        self[word] = n = len(self.bare)
         bare, inside = word_type(word)
+        if not bare:
+            self[word] = -1
+            return -1
+        self[word] = n = len(self.bare)
+        if n == len(self.ends):
+            self.first, self.inside, self.ends = (np.concatenate((c, np.zeros_like(c))) for c in (self.first, self.inside, self.ends))
         first = bare if inside == "<name>" else inside  # a capital says nothing at the start of a sentence
         self.bare.append(bare)
-        self.first.append(xxhash.xxh64_intdigest(first) | 1 if first != bare else xxhash.xxh64_intdigest(first) & ~1)
-        self.inside.append(xxhash.xxh64_intdigest(inside) | 1 if inside != bare else xxhash.xxh64_intdigest(inside) & ~1)
-        self.ends.append(word[-1] in ".!?")
+        self.first[n] = xxhash.xxh64_intdigest(first) | 1 if first != bare else xxhash.xxh64_intdigest(first) & ~1
+        self.inside[n] = xxhash.xxh64_intdigest(inside) | 1 if inside != bare else xxhash.xxh64_intdigest(inside) & ~1
+        self.ends[n] = word[-1] in ".!?"
         return n
 
 
-def template_windows(text: str, table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+def template_windows(text: str, table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash and first word of each window with enough literal words; which words are slots; the words.
 
     Hashes of placeholders are odd and those of literal words even, so the slots can be
     told from the hashes.
     """
-    words = [w for w in text.split() if w.strip(_EDGES)]
     if len(table) > REMEMBERED_WORDS:
         table.forget()
-    ids = list(map(table.__getitem__, words))
+    words = text.split()
+    ids = np.fromiter(map(table.__getitem__, words), np.int64, len(words))
+    ids = ids[ids >= 0]
     if len(ids) < WINDOW:
         return np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, bool), ids
-    take = lambda values, kind: np.fromiter(map(values.__getitem__, ids), kind, len(ids))
-    starts = np.concatenate(([True], take(table.ends, bool)[:-1]))
-    codes = np.where(starts, take(table.first, np.uint64), take(table.inside, np.uint64))
+    starts = np.concatenate(([True], table.ends[ids[:-1]]))
+    codes = np.where(starts, table.first[ids], table.inside[ids])
     slots = (codes & np.uint64(1)).astype(bool)
-    n = len(codes) - WINDOW + 1
-    hashes = np.zeros(n, np.uint64)
-    for k in range(WINDOW):
-        hashes = (hashes ^ codes[k:k + n]) * _MIX
+    hashes, width = codes, 1
+    while width < WINDOW:  # two runs of words next to each other make one of twice the length
+        hashes = ((hashes[:-width] * _MIX) ^ hashes[width:]) * _MIX
         hashes ^= hashes >> np.uint64(29)
+        width *= 2
     filled = np.concatenate(([0], np.cumsum(slots)))
     places = np.flatnonzero(filled[WINDOW:] - filled[:-WINDOW] <= WINDOW - LITERAL)
     return hashes[places], places, slots, ids
