@@ -4,6 +4,10 @@ A question keeps its form when its numbers, names and units are exchanged.  So t
 are first turned into templates, in which typed placeholders stand for these.  Windows
 of a template are hashed and joined with the windows of the benchmark's templates.
 
+Names are known by their capitals, which a copy may have changed.  So each text is read
+in three ways: with placeholders for names, numbers and units; for numbers and units
+only; and word for word.  The last two ignore case.
+
 A template alone could fit by chance.  Two checks follow for each document and item:
 enough of the item's windows must occur, and the slots must be filled consistently,
 so that each value of the item always stands for the same value in the document.
@@ -21,7 +25,7 @@ from pyspark.sql import functions as F
 
 from plover.sources.files import read_table
 
-#: Words in a window, a power of two, and how many of them at least must be literal.
+#: Words in a window, and how many of them at least must be literal where it has placeholders.
 WINDOW, LITERAL = 8, 4
 #: Bits of the filter that lets most windows of documents skip the join; 1 MB at any size of the benchmark.
 FILTER_BITS = 1 << 23
@@ -39,7 +43,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def word_type(word: str) -> tuple[str, str]:
-    """The word without punctuation, and what stands for it in a template inside a sentence."""
+    """The word without punctuation, and what stands for it in a template."""
     bare = word.strip(_EDGES)
     if _NUMBER.fullmatch(bare):
         return bare, "<number>"
@@ -51,7 +55,11 @@ def word_type(word: str) -> tuple[str, str]:
 
 
 class WordTable(dict):
-    """Numbers words as they first come, -1 for mere punctuation, with the hashes of what stands for them."""
+    """Numbers words as they first come, -1 for mere punctuation, with the hashes of what stands for them in each way of reading.
+
+    Hashes of placeholders are odd and those of literal words even, so the slots can be
+    told from the hashes.
+    """
 
     def __init__(self):
         super().__init__()
@@ -60,74 +68,108 @@ class WordTable(dict):
     def forget(self) -> None:
         self.clear()
         self.bare = []
-        self.first, self.inside, self.ends = np.zeros(1024, np.uint64), np.zeros(1024, np.uint64), np.zeros(1024, bool)
+        self.codes = np.zeros((1024, 3), np.uint64)
 
     def __missing__(self, word: str) -> int:
         import xxhash
-        bare, inside = word_type(word)
+        bare, kind = word_type(word)
         if not bare:
             self[word] = -1
             return -1
         self[word] = n = len(self.bare)
-        if n == len(self.ends):
-            self.first, self.inside, self.ends = (np.concatenate((c, np.zeros_like(c))) for c in (self.first, self.inside, self.ends))
-        first = bare if inside == "<name>" else inside  # a capital says nothing at the start of a sentence
+        if n == len(self.codes):
+            self.codes = np.concatenate((self.codes, np.zeros_like(self.codes)))
         self.bare.append(bare)
-        self.first[n] = xxhash.xxh64_intdigest(first) | 1 if first != bare else xxhash.xxh64_intdigest(first) & ~1
-        self.inside[n] = xxhash.xxh64_intdigest(inside) | 1 if inside != bare else xxhash.xxh64_intdigest(inside) & ~1
-        self.ends[n] = word[-1] in ".!?"
+        literal = xxhash.xxh64_intdigest(bare) & ~1
+        typed = literal if kind == bare else xxhash.xxh64_intdigest(kind) | 1
+        self.codes[n] = typed, literal if kind == "<name>" else typed, literal
         return n
 
+    def read(self, text: str) -> np.ndarray:
+        """The numbers of the words of ``text``."""
+        if len(self) > REMEMBERED_WORDS:
+            self.forget()
+        words = text.split()
+        ids = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return ids[ids >= 0]
 
-def template_windows(text: str, table: WordTable) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and first word of each window with enough literal words; which words are slots; the words.
 
-    Hashes of placeholders are odd and those of literal words even, so the slots can be
-    told from the hashes.
-    """
-    if len(table) > REMEMBERED_WORDS:
-        table.forget()
-    words = text.split()
-    ids = np.fromiter(map(table.__getitem__, words), np.int64, len(words))
-    ids = ids[ids >= 0]
-    if len(ids) < WINDOW:
-        return np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, bool), ids
-    starts = np.concatenate(([True], table.ends[ids[:-1]]))
-    codes = np.where(starts, table.first[ids], table.inside[ids])
-    slots = (codes & np.uint64(1)).astype(bool)
-    hashes, width = codes, 1
-    while width < WINDOW:  # two runs of words next to each other make one of twice the length
-        hashes = ((hashes[:-width] * _MIX) ^ hashes[width:]) * _MIX
-        hashes ^= hashes >> np.uint64(29)
-        width *= 2
-    filled = np.concatenate(([0], np.cumsum(slots)))
-    places = np.flatnonzero(filled[WINDOW:] - filled[:-WINDOW] <= WINDOW - LITERAL)
-    return hashes[places], places, slots, ids
-
-
-def _windows(texts: DataFrame, passing: np.ndarray | None = None) -> DataFrame:
-    """``id, window, at, slots`` for the windows of ``id, text`` rows that the filter ``passing`` lets through."""
-    known = texts.sparkSession.sparkContext.broadcast(passing) if passing is not None else None
+def hash_runs(codes: np.ndarray, width: int) -> np.ndarray:
+    """Hash of each run of ``width`` words, a column for each way of reading; there must be so many words."""
+    def joined(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+        both = ((left[:len(right) - size] * _MIX) ^ right[size:]) * _MIX
+        return both ^ (both >> np.uint64(29))
+
+    whole, covered, part, size = None, 0, codes, 1
+    while True:  # runs of doubling length, put together as the binary digits of the width say
+        if width & size:
+            whole = part if whole is None else joined(whole, part, covered)
+            covered += size
+        if covered == width:
+            return whole + np.arange(codes.shape[1], dtype=np.uint64)
+        part, size = joined(part, part, size), 2 * size
+
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """``item_id, item_copy, way, width, size, window, at, slots`` for the windows of the benchmark.
 
+    ``item_copy`` stands for the text and ``way`` for how it is read, which gives ``size``
+    different windows.  An item shorter than a window is a window of its own ``width``.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
         table = WordTable()
         for batch in batches:
-            of, found, places, values = [], [], [], []
-            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                hashes, at, slots, ids = template_windows(text or "", table)
-                if known is not None and len(hashes):
-                    passed = known.value[hashes % np.uint64(FILTER_BITS)]
-                    hashes, at = hashes[passed], at[passed]
-                of += [key] * len(at)
-                found.append(hashes)
-                places.append(at)
-                values += [[table.bare[ids[n]] for n in range(a, a + WINDOW) if slots[n]] for a in at.tolist()]
-            if of:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(of, pa.int64()), pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(places).astype(np.int64)),
-                     pa.array(values, pa.list_(pa.string()))], names=["id", "window", "at", "slots"])
-
-    return texts.mapInArrow(cut, "id long, window long, at long, slots array<string>")
+            rows = []
+            for item, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = table.read(text or "")
+                width = min(WINDOW, len(ids))
+                if not width:
+                    continue
+                codes = table.codes[ids]
+                slots, hashes = (codes & np.uint64(1)).astype(bool), hash_runs(codes, width).view(np.int64)
+                for way in range(codes.shape[1]):
+                    places = [a for a in range(len(hashes)) if slots[a:a + width, way].sum() <= max(0, width - LITERAL)]
+                    copy, size = xxhash.xxh64_intdigest(text) >> 1, len({hashes[a, way] for a in places})
+                    rows += [(item, copy, way, width, size, int(hashes[a, way]), a, [table.bare[ids[n]] for n in range(a, a + width) if slots[n, way]])
+                             for a in places]
+            if rows:
+                kinds = [pa.int64()] * 7 + [pa.list_(pa.string())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
+    names = ["item_id", "item_copy", "way", "width", "size", "window", "at", "slots"]
+    return (benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text")
+            .mapInArrow(cut, "item_id long, item_copy long, way long, width long, size long, window long, at long, slots array<string>"))
+
+
+def _document_windows(docs: DataFrame, passing: np.ndarray, widths: list[int]) -> DataFrame:
+    """``doc_id, copy, window, at, slots`` for the windows that the filter ``passing`` lets through; ``copy`` stands for the text."""
+    known = docs.sparkSession.sparkContext.broadcast(passing)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
+        table, bits = WordTable(), known.value
+        for batch in batches:
+            rows = []
+            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                ids = table.read(text or "")
+                codes = table.codes[ids]
+                for width in widths:
+                    if len(ids) < width:
+                        continue
+                    hashes = hash_runs(codes, width)
+                    places, ways = np.nonzero(bits[hashes & np.uint64(FILTER_BITS - 1)])
+                    if len(places):
+                        copy, found = xxhash.xxh64_intdigest(text) >> 1, hashes[places, ways].view(np.int64).tolist()
+                        rows += [(doc, copy, window, a, [table.bare[ids[n]] for n in range(a, a + width) if codes[n, way] & np.uint64(1)])
+                                 for window, a, way in zip(found, places.tolist(), ways.tolist())]
+            if rows:
+                kinds = [pa.int64()] * 4 + [pa.list_(pa.string())]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
+
+    names = ["doc_id", "copy", "window", "at", "slots"]
+    return (docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
+            .mapInArrow(cut, "doc_id long, copy long, window long, at long, slots array<string>"))
 
 
 def _filter(windows: DataFrame) -> np.ndarray:
@@ -139,6 +181,23 @@ def _filter(windows: DataFrame) -> np.ndarray:
     return bits
 
 
+def judge_hits(hits: list[dict]) -> tuple[float, float, bool]:
+    """Coverage, consistency and whether any value differs, from the windows that a document and an item share.
+
+    A window's hit has ``way, size, window, at, slots`` of the item, and ``doc_at`` and
+    ``doc_slots``.  Coverage is that of the way of reading that finds most; the values of
+    all ways must agree.
+    """
+    found, pairs = {}, set()
+    for hit in sorted(hits, key=lambda h: (h["doc_at"], h["at"])):
+        windows = found.setdefault((hit["way"], hit["size"]), set())
+        if hit["window"] not in windows:
+            windows.add(hit["window"])
+            pairs.update(zip(hit["slots"], hit["doc_slots"]))
+    share = max(len(windows) / size for (_, size), windows in found.items())
+    return share, len({own for own, _ in pairs}) / len(pairs) if pairs else 1.0, any(own != value for own, value in pairs)
+
+
 def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, consistency: float = 0.8) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains.
 
@@ -147,26 +206,30 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
     given), the share of slot values that always stand for the same value
     (``consistency``, likewise), and ``reworded``: whether any value differs.
 
-    Null texts are empty.  An item shorter than a window is never found, and rows
-    without an id are left out.  Rows with equal ids count as one text.
+    Null texts are empty, and rows without an id are left out.  An item shorter than a
+    window must occur whole, so one of a single word is found wherever the word stands.
+    Of several texts with the same id, the one that fits best counts.
     """
-    items = _windows(benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long"), "text"))
-    sizes = items.groupBy(F.col("id").alias("item_id")).agg(F.count_distinct("window").alias("_size"))
-    found = _windows(docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text"), _filter(items))
-    hits = (found.select(F.col("id").alias("doc_id"), "window", "slots")
-            .join(items.select(F.col("id").alias("item_id"), F.col("window").alias("_window"), F.col("slots").alias("_slots")),
-                  F.col("window") == F.col("_window")))
-    pairs = F.transform(F.arrays_zip("_slots", "slots"), lambda p: F.struct(p["_slots"].alias("item"), p["slots"].alias("doc")))
-    per_window = hits.groupBy("doc_id", "item_id", "window").agg(F.first(pairs).alias("_pairs"))
-    matched = (per_window.groupBy("doc_id", "item_id")
-               .agg(F.count(F.lit(1)).alias("_found"), F.array_distinct(F.flatten(F.collect_list("_pairs"))).alias("_pairs"))
-               .join(sizes, "item_id"))
-    values = F.size(F.array_distinct(F.transform("_pairs", lambda p: p["item"])))
-    return (matched.withColumn("coverage", F.col("_found") / F.col("_size"))
-            .withColumn("consistency", F.when(F.size("_pairs") == 0, 1.0).otherwise(values / F.size("_pairs")))
+    items = _item_windows(benchmark)
+    widths = sorted(r["width"] for r in items.select("width").distinct().collect())
+    found = _document_windows(docs, _filter(items), widths).withColumnsRenamed({"window": "_window", "at": "doc_at", "slots": "doc_slots"})
+    hit = F.struct("way", "size", "window", "at", "slots", "doc_at", "doc_slots")
+    shared = (found.join(items, F.col("window") == F.col("_window"))
+              .groupBy("doc_id", "copy", "item_id", "item_copy").agg(F.collect_list(hit).alias("hits")).select("doc_id", "item_id", "hits"))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            judged = [judge_hits(hits.as_py()) for hits in batch.column(2)]
+            if judged:
+                columns = [pa.array(c, k) for c, k in zip(zip(*judged), (pa.float64(), pa.float64(), pa.bool_()))]
+                yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names=names)
+
+    names = ["doc_id", "item_id", "coverage", "consistency", "reworded"]
+    best = F.max(F.struct("coverage", "consistency", (~F.col("reworded")).alias("same"))).alias("_best")
+    return (shared.mapInArrow(judge, "doc_id long, item_id long, coverage double, consistency double, reworded boolean")
             .where((F.col("coverage") >= coverage) & (F.col("consistency") >= consistency))
-            .select("doc_id", "item_id", "coverage", "consistency",
-                    F.exists("_pairs", lambda p: p["item"] != p["doc"]).alias("reworded")))
+            .groupBy("doc_id", "item_id").agg(best)
+            .select("doc_id", "item_id", "_best.coverage", "_best.consistency", (~F.col("_best.same")).alias("reworded")))
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -115,6 +115,15 @@ def test_reworded_questions_are_found(spark):
     assert got == {2: False, 3: True}
 
 
+def test_questions_with_other_names_or_case_are_found(spark):
+    item = "Tom has 12 apples in his bag. Anna gives him 5 more apples."  # the questions are made up for the test
+    texts = ["Robert has 31 apples in his bag. Maria gives him 8 more apples.", item.upper(), "so: " + item.lower(), item.upper().replace("12", "40"),
+             "Tom has 12 pears in his box. Anna takes all of them away.", "Tell me, what is the CAPITAL of Peru", "what is the capital"]
+    bench = spark.createDataFrame([(1, item), (2, "What is the capital of Peru?"), (3, None), (4, "...")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.reworded for r in decontamination.find_contamination(documents(spark, texts), bench).collect()}
+    assert got == {(0, 1): True, (1, 1): False, (2, 1): False, (3, 1): True, (5, 2): False}
+
+
 def test_secrets(spark):
     texts = [None, "", 'x PASSWORD = "abcd1234" y', "token: short", "AKIA" + "Q7" * 8 + " and " + "0f" * 16, "ſecret=abcdefgh1"]
     tagger = credentials.train_tagger(documents(spark, texts))
