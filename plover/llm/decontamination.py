@@ -10,12 +10,13 @@ only; and word for word.  The last two ignore case.
 
 A template alone could fit by chance.  Two checks follow for each document and item:
 enough of the item's windows must occur, and the slots must be filled consistently,
-so that each value of the item always stands for the same value in the document.
+so that each value of the item always stands for the same value in one occurrence.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -181,21 +182,55 @@ def _filter(windows: DataFrame) -> np.ndarray:
     return bits
 
 
-def judge_hits(hits: list[dict]) -> tuple[float, float, bool]:
-    """Coverage, consistency and whether any value differs, from the windows that a document and an item share.
+def _surplus(pairs: set[tuple[str, str]]) -> int:
+    """How many pairs give a value of the item one more counterpart."""
+    return len(pairs) - len({own for own, _ in pairs})
+
+
+def judge_hits(hits: list[dict], coverage: float, consistency: float) -> tuple[float, float, bool]:
+    """Coverage, consistency and whether any value differs, for the best occurrence of an item in a document.
 
     A window's hit has ``way, size, window, at, slots`` of the item, and ``doc_at`` and
-    ``doc_slots``.  Coverage is that of the way of reading that finds most; the values of
-    all ways must agree.
+    ``doc_slots``.  Hits at the same distance from their places in the item are a piece of
+    one occurrence.  An occurrence with insertions has several pieces, so pieces whose
+    values agree are put together.  Coverage is that of the way of reading that finds most.
     """
-    found, pairs = {}, set()
-    for hit in sorted(hits, key=lambda h: (h["doc_at"], h["at"])):
-        windows = found.setdefault((hit["way"], hit["size"]), set())
-        if hit["window"] not in windows:
-            windows.add(hit["window"])
-            pairs.update(zip(hit["slots"], hit["doc_slots"]))
-    share = max(len(windows) / size for (_, size), windows in found.items())
-    return share, len({own for own, _ in pairs}) / len(pairs) if pairs else 1.0, any(own != value for own, value in pairs)
+    pieces: dict[int, tuple[set, set]] = {}
+    for hit in hits:
+        windows, pairs = pieces.setdefault(hit["doc_at"] - hit["at"], (set(), set()))
+        windows.add((hit["way"], hit["size"], hit["window"]))
+        pairs.update(zip(hit["slots"], hit["doc_slots"]))
+    filled: dict[frozenset, set] = {}
+    for windows, pairs in pieces.values():
+        filled.setdefault(frozenset(pairs), set()).update(windows)
+    pieces = sorted(filled.items(), key=lambda p: (-len(p[1]), sorted(p[0])))
+
+    occurrences: list[tuple[set, set]] = []
+    for pairs, windows in pieces:
+        agreeing = [o for o in occurrences if _surplus(o[0] | pairs) == _surplus(o[0])]
+        for known, found in agreeing:
+            known |= pairs
+            found |= windows
+        if not agreeing:
+            occurrences.append((set(pairs), set(windows)))
+
+    def judged(pairs: set, windows: set) -> tuple[float, float, bool]:
+        counts = Counter((way, size) for way, size, _ in windows)
+        return (max(n / size for (_, size), n in counts.items()), 1 - _surplus(pairs) / len(pairs) if pairs else 1.0,
+                any(own != value for own, value in pairs))
+
+    def worth(result: tuple[float, float, bool]) -> tuple:
+        return result[0] >= coverage and result[1] >= consistency, result[0], result[1], not result[2]
+
+    best = max((judged(*o) for o in occurrences), key=worth)
+    if worth(best)[0]:
+        return best
+    for known, found in occurrences:  # a few values may disagree
+        for pairs, windows in pieces:
+            if not windows <= found and _surplus(known | pairs) <= (1 - consistency) * len(known | pairs):
+                known |= pairs
+                found |= windows
+    return max((judged(*o) for o in occurrences), key=worth)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float = 0.5, consistency: float = 0.8) -> DataFrame:
@@ -219,7 +254,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, coverage: float =
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            judged = [judge_hits(hits.as_py()) for hits in batch.column(2)]
+            judged = [judge_hits(hits.as_py(), coverage, consistency) for hits in batch.column(2)]
             if judged:
                 columns = [pa.array(c, k) for c, k in zip(zip(*judged), (pa.float64(), pa.float64(), pa.bool_()))]
                 yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *columns], names=names)

@@ -124,6 +124,17 @@ def test_questions_with_other_names_or_case_are_found(spark):
     assert got == {(0, 1): True, (1, 1): False, (2, 1): False, (3, 1): True, (5, 2): False}
 
 
+def test_each_occurrence_of_a_question_counts(spark):
+    item = "Tom has 12 apples in his bag. Anna gives him 5 more apples. How many apples does Tom have now?"  # made up for the test
+    other = lambda a, b, n: item.replace("Tom", a).replace("Anna", b).replace("12", str(n)).replace("5", str(n + 1))
+    part, words = " ".join(other("Robert", "Maria", 30).split()[:12]), sentence(random.Random(6), 45).split()
+    texts = [f"{part} {item}", f"{item} {part}", " ".join(other(f"{a}obert", f"{a}aria", n) for n, a in enumerate("BCDFG", 20)),
+             " so and so ".join(" ".join(words[k:k + 15]) for k in (0, 15, 30))]
+    bench = spark.createDataFrame([(1, item), (2, " ".join(words))], "item_id long, text string")
+    got = {r.doc_id: (r.coverage, r.consistency, r.reworded) for r in decontamination.find_contamination(documents(spark, texts), bench).collect()}
+    assert got[0] == got[1] == (1, 1, False) and got[2] == (1, 1, True) and got[3][1:] == (1, False)
+
+
 def test_secrets(spark):
     texts = [None, "", 'x PASSWORD = "abcd1234" y', "token: short", "AKIA" + "Q7" * 8 + " and " + "0f" * 16, "ſecret=abcdefgh1"]
     tagger = credentials.train_tagger(documents(spark, texts))
