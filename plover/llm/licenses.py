@@ -47,7 +47,7 @@ VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 NOTICES = [("licensed", r"licensed under (the |a )?{}( licen[cs]e)?", 98), ("released", r"released under (the |a )?{}( licen[cs]e)?", 97),
            ("distributed", r"distributed under (the )?(terms of )?(the )?{}( licen[cs]e)?", 96), ("terms", r"(under )?the terms of the {}( licen[cs]e)?", 95),
            ("spdx", r"spdx license identifier {}( only| or later)?", 99), ("license", r"(the )?{} license", 80), ("licence", r"(the )?{} licence", 80)]
-#: Notices that name no licence: key word, expression, label, confidence in per cent.
+#: Notices that name no licence: key words, of which each match has one, expression, label, confidence in per cent.
 PLAIN_NOTICES = [
     ("permission", "permission is hereby granted free of charge to any person obtaining a copy", "mit", 97),
     ("permission", "permission to use copy modify and or distribute this software for any purpose", "isc", 95),
@@ -55,23 +55,25 @@ PLAIN_NOTICES = [
     ("warranty", "this program is distributed in the hope that it will be useful but without any warranty", "gpl", 90),
     ("domain", "(released into|dedicated to|is in) the public domain", "public-domain", 90),
     ("proprietary", "(confidential and proprietary|proprietary and confidential)", "proprietary", 85),
-    ("reproduction", "unauthori[sz]ed (copying|reproduction|use)", "proprietary", 75),
+    ("unauthorized unauthorised", "unauthori[sz]ed (copying|reproduction|use)", "proprietary", 75),
     ("copyright", "copyright( c)? [0-9]{4}", "copyright", 60), ("reserved", "(all|some|no) rights reserved", "rights-notice", 60)]
-_BEFORE, _AFTER = 12, 24
 _WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
 
 @cache
-def rules() -> dict[bytes, list[tuple[int, str, re.Pattern]]]:
-    """Rules by key word: confidence, which is also the priority, label and expression."""
+def rules() -> dict[bytes, tuple[int, list[tuple[int, str, re.Pattern]]]]:
+    """By key word, how far from it a match can reach, in words, and its rules: confidence, which is also the priority, label and expression."""
     names = dict(NAMES)
     for terms, name in CREATIVE_COMMONS.items():
         for version in VERSIONS:
             names[f"cc-{terms}-{version}"] = f"(cc|creative commons) {name}( international)? {version.replace('.', ' ')}"
     made = [(word, notice.format(f"({name})"), label, sure) for label, name in names.items() for word, notice, sure in NOTICES]
-    filed: dict[bytes, list[tuple[int, str, re.Pattern]]] = {}
-    for word, expression, label, sure in made + PLAIN_NOTICES:
-        filed.setdefault(word.encode(), []).append((sure, label, re.compile(rf"(?<![^ ])(?:{expression})(?![^ ])")))
+    filed: dict[bytes, tuple[int, list[tuple[int, str, re.Pattern]]]] = {}
+    for words, expression, label, sure in made + PLAIN_NOTICES:
+        for word in words.encode().split():
+            reach, own = filed.get(word, (0, []))
+            rule = (sure, label, re.compile(rf"(?<![^ ])(?:{expression})(?![^ ])"))
+            filed[word] = max(reach, expression.count(" ")), own + [rule]  # nothing repeats, so no match has more spaces
     return filed
 
 
@@ -97,9 +99,10 @@ def detect(words: list[bytes]) -> list[tuple[int, int, str, int]]:
         return []
     for at, word in enumerate(words):
         if word in by_word:
-            first = max(0, at - _BEFORE)
-            text = b" ".join(words[first:at + _AFTER]).decode()
-            for sure, label, expression in by_word[word]:
+            reach, own = by_word[word]
+            first = max(0, at - reach)
+            text = b" ".join(words[first:at + reach + 1]).decode()
+            for sure, label, expression in own:
                 for m in expression.finditer(text):
                     start = first + text.count(" ", 0, m.start())
                     hits.add((start, start + m[0].count(" ") + 1, label, sure))

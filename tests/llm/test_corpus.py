@@ -169,6 +169,12 @@ def test_licenses(spark):
     assert got[3][:5] == (7, 2, 1, 4, "gpl,reserved") and got[4][5] == "mit" and got[5][5] == ""
 
 
+def test_license_rules_reach_their_whole_notice():
+    found = lambda text: {label for _, _, label, _ in licenses.detect(text.encode().split())}
+    assert found("this program is distributed in the hope that it will be useful but without any warranty") == {"gpl"}
+    assert all(found(f"{word} {act}") == {"proprietary"} for word in ("unauthorized", "unauthorised") for act in ("copying", "use", "reproduction"))
+
+
 def test_revisits(spark, scratch):
     from datetime import datetime, timedelta
     day = lambda n: datetime(2024, 1, 1) + timedelta(days=n)
