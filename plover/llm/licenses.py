@@ -107,9 +107,12 @@ def detect(words: list[bytes]) -> list[tuple[int, int, str, int]]:
                     start = first + text.count(" ", 0, m.start())
                     hits.add((start, start + m[0].count(" ") + 1, label, sure))
     kept: list[tuple[int, int, str, int]] = []
+    ends: dict[int, int] = {}  # the furthest end of what is kept, by first word
+    longest = max((end - start for start, end, *_ in hits), default=0)
     for hit in sorted(hits, key=lambda h: (-h[3], h[0] - h[1], h)):  # surest first, then longest
-        if not any(k[0] <= hit[0] and hit[1] <= k[1] for k in kept[-200:]):
+        if not any(ends.get(start, 0) >= hit[1] for start in range(hit[0] - longest, hit[0] + 1)):
             kept.append(hit)
+            ends[hit[0]] = max(hit[1], ends.get(hit[0], 0))
     return kept
 
 

@@ -175,6 +175,11 @@ def test_license_rules_reach_their_whole_notice():
     assert all(found(f"{word} {act}") == {"proprietary"} for word in ("unauthorized", "unauthorised") for act in ("copying", "use", "reproduction"))
 
 
+def test_many_license_notices_suppress_shorter_ones():
+    kept = licenses.detect(b"licensed under the bsd 3 clause license and so on ".split() * 300)
+    assert len(kept) == 300 and {label for _, _, label, _ in kept} == {"bsd-3-clause"}
+
+
 def test_revisits(spark, scratch):
     from datetime import datetime, timedelta
     day = lambda n: datetime(2024, 1, 1) + timedelta(days=n)
