@@ -26,7 +26,7 @@ class UrlRule:
     A site rule such as ``example.org/en/`` fits that host and its subdomains where
     the path starts with what follows the host.  A pattern rule, ``site=False``, fits
     anywhere in the address, in either case; ``*`` stands for any characters and ``^``
-    for a separator (neither letter nor digit) or the end.
+    for a separator (neither letter nor digit), the start or the end.
     """
     text: str
     verdict: str
@@ -35,7 +35,7 @@ class UrlRule:
     def regex(self) -> str:
         if self.site:
             return r"^(?:[^/?#]*\.)?" + re.escape(self.text)
-        pieces = {"*": ".*", "^": "(?:[^a-z0-9]|$)"}
+        pieces = {"*": ".*", "^": "(?:^|[^a-z0-9]|$)"}
         return "(?is)" + "".join(pieces.get(c) or re.escape(c) for c in self.text)
 
     def tokens(self) -> list[str]:

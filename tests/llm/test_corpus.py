@@ -84,7 +84,8 @@ def test_mix_reaches_targets(spark, scratch):
 def test_url_rules(spark):
     cases = {"http://a.example.org/es/x": ("example.org/es/", "block"), "http://EXAMPLE.org/en/12": ("example.org/en/1", "block"),
              "https://example.org/en/2": ("org/", "allow"), "http://badexample.org/es/": ("org/", "allow"), "http://x.com/fr": (None, "allow"),
-             "http://x.net/a/Login?b": (None, "block"), "http://x.net/logins": (None, "allow"), "http://x.org": (None, "allow"), "nothing": (None, "allow"), None: (None, "allow")}
+             "http://x.net/a/Login?b": (None, "block"), "http://x.net/logins": (None, "allow"), "http://x.org": (None, "allow"),
+             "http://casino-win.example.com/en/1": (None, "block"), "http://casinos.example.com/": (None, "allow"), "nothing": (None, "allow"), None: (None, "allow")}
     pages = spark.createDataFrame([(u, "x") for u in cases], "url string, host string")
     got = {r.url: (r.rule, r.verdict) for r in url_rules.judge_urls(pages, url_rules.SITE_RULES + url_rules.PATTERN_RULES).collect()}
     assert got == cases
