@@ -7,8 +7,8 @@ before it and the file it stands in, and the tags by how they follow each other;
 best sequence is found by the Viterbi algorithm.  It is trained on a bounded sample of
 documents, tagged by the patterns.
 
-Only tokens near a digit are tagged.  Generated secrets contain digits, and nearly all
-other text is thus never cut into tokens.
+Only tokens near a digit, a name of secrets, or a long or mixed-case token are tagged.
+Secrets are or have one of these, and most other text is thus never cut into tokens.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,12 +37,18 @@ _KINDS = [kind for kind, *_ in PATTERNS] + [MODEL_KIND]
 #: Most documents that the random field is trained on, and most sequences of tokens in them.
 SAMPLE_DOCUMENTS, SAMPLE_SEQUENCES = 40_000, 2_000
 
-_NAMES = re.compile(r"passw|secret|token|api_?key|credential|private|bearer|auth", re.I | re.ASCII)
+_NAMED = r"pass(?:w|phrase|code)|pwd|secret|token|api_?key|credential|private|bearer|auth"
+_NAMES = re.compile(_NAMED, re.I | re.ASCII)
 _TOKEN = re.compile(r"[A-Za-z0-9+/_.-]+|[^\sA-Za-z0-9+/_.-]")
 _DIGITS = re.compile(r"[0-9]+")
+#: Where a secret may be: digits, a capital after a small letter, names of secrets, and long tokens.
+_SIGNS = re.compile(rf"[0-9]+|[a-z][A-Z]|(?ai:{_NAMED})|(?<![A-Za-z0-9+/_.-])[A-Za-z0-9+/_.-]{{16,}}")
+_MIXED = re.compile(r"[a-z][A-Z]")
 _REACH, _EDGE = 48, 400
 OUTSIDE, BEGIN, INSIDE = range(3)
-N_FEATURES = 18
+N_FEATURES = 20
+#: Tokens in a sequence for training; longer ones are cut.
+TRAINING_LENGTH = 40
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str, int, int]]:
@@ -55,9 +62,9 @@ def pattern_spans(text: str) -> list[tuple[int, int, str, int, int]]:
 
 
 def token_sequences(text: str) -> list[list[tuple[int, int, str]]]:
-    """Tokens around each run of digits as ``start, end, token``; runs close to each other share a sequence."""
+    """Tokens around each sign of a secret as ``start, end, token``; signs close to each other share a sequence."""
     ranges: list[list[int]] = []
-    for m in _DIGITS.finditer(text):
+    for m in _SIGNS.finditer(text):
         if ranges and m.end() <= ranges[-1][1]:
             continue
         start = max(0, m.start() - _REACH)
@@ -71,19 +78,27 @@ def token_sequences(text: str) -> list[list[tuple[int, int, str]]]:
     return [[(m.start(), m.end(), m[0]) for m in _TOKEN.finditer(text, a, b)] for a, b in ranges]
 
 
-def token_features(tokens: list[tuple[int, int, str]], named: bool, dense: bool) -> np.ndarray:
+@lru_cache(1 << 16)
+def _shape(t: str) -> int:
+    """What can be told from a token alone, as bits: 13 features, then whether it assigns, quotes or names secrets."""
+    digit, lower, upper, size = _DIGITS.search(t) is not None, t.lower() != t, t.upper() != t, len(t)
+    told = (True, size >= 8, size >= 16, size >= 32, digit, digit and lower, digit and upper, digit and lower and upper,
+            t.isdigit(), "." in t or "-" in t, t.startswith("AKIA"), len(set(t)) >= 10, size >= 12 and _MIXED.search(t) is not None,
+            t in ("=", ":"), t in ("'", '"'), _NAMES.search(t) is not None)
+    return sum(1 << n for n, yes in enumerate(told) if yes)
+
+
+def token_features(tokens: list[str], named: bool, dense: bool) -> np.ndarray:
     """A row of features for each token; ``named`` and ``dense`` say whether the file names secrets and is full of digits."""
-    rows = np.zeros((len(tokens), N_FEATURES), np.float32)
-    since = 9
-    for row, (n, (_, _, t)) in zip(rows, enumerate(tokens)):
-        digit, lower, upper = not _DIGITS.search(t) is None, t.lower() != t, t.upper() != t
-        before = tokens[n - 1][2] if n else ""
-        size = len(t)
-        row[:] = (1, size >= 8, size >= 16, size >= 32, digit, digit and lower, digit and upper, digit and lower and upper,
-                  t.isdigit(), "." in t or "-" in t, t.startswith("AKIA"), len(set(t)) >= 10, before in ("=", ":"),
-                  before in ("'", '"'), since <= 3, since <= 3 and digit and size >= 8, named and digit and size >= 8, dense)
-        since = 0 if _NAMES.search(t) else since + 1
-    return rows
+    bits = np.fromiter(map(_shape, tokens), np.int64, len(tokens))
+    told = (bits[:, None] >> np.arange(16) & 1).astype(bool)
+    before = np.concatenate((np.zeros((1, 16), bool), told))[:-1]
+    places = np.arange(len(tokens))
+    near = places - np.maximum.accumulate(np.where(before[:, 15], places, -9)) <= 3  # a name is at most four tokens back
+    long, digit = told[:, 1], told[:, 4]
+    more = (before[:, 13], before[:, 14], near, near & digit & long, digit & long & named, np.full(len(tokens), dense),
+            near & long & (before[:, 13] | before[:, 14]))
+    return np.column_stack((told[:, :13], *more)).astype(np.float32)
 
 
 class SecretTagger:
@@ -161,24 +176,25 @@ def train_tagger(docs: DataFrame, documents: int = SAMPLE_DOCUMENTS, sequences:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 known, of_file = [(a, b) for *_, a, b in pattern_spans(text)], _file_features(text)
                 for tokens in token_sequences(text):
-                    if len(tokens) <= 40:
-                        tags, last = [], None
-                        for start, end, _ in tokens:
-                            span = next(((a, b) for a, b in known if a <= start and end <= b), None)
+                    for first in range(0, len(tokens), TRAINING_LENGTH):
+                        piece, tags, last = tokens[first:first + TRAINING_LENGTH], [], None
+                        for start, end, _ in piece:
+                            span = next(((a, b) for a, b in known if a <= start and end <= b), None) if known else None
                             tags.append(OUTSIDE if span is None else INSIDE if span == last else BEGIN)
                             last = span
-                        rows.append((doc_id, tokens[0][0] if tokens else 0, token_features(tokens, *of_file).tobytes(), bytes(tags)))
+                        context = [t for *_, t in tokens[max(0, first - 4):first]]  # as far back as features look
+                        rows.append((doc_id, piece[0][0], context + [t for *_, t in piece], *of_file, bytes(tags)))
             if rows:
-                kinds = (pa.int64(), pa.int64(), pa.binary(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["doc_id", "at", "x", "y"])
+                kinds = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.bool_(), pa.bool_(), pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
+    names = ["doc_id", "at", "tokens", "named", "dense", "tags"]
     chosen = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("_id")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents)
-    rows = (docs.where("text RLIKE '[0-9]'").select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id"), "left_semi")
-            .mapInArrow(tagged, "doc_id long, at long, x binary, y binary")
-            .orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at", "x").limit(sequences).toArrow().to_pylist())
-    rows = [r for r in rows if r["y"]]
-    return SecretTagger().fit([np.frombuffer(r["x"], np.float32).reshape(-1, N_FEATURES) for r in rows],
-                              [np.frombuffer(r["y"], np.uint8) for r in rows])
+    rows = (docs.where("text IS NOT NULL").select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id"), "left_semi")
+            .mapInArrow(tagged, "doc_id long, at long, tokens array<string>, named boolean, dense boolean, tags binary")
+            .orderBy(F.xxhash64("doc_id", "at"), "doc_id", "at", "tokens").limit(sequences).toArrow().to_pylist())
+    return SecretTagger().fit([token_features(r["tokens"], r["named"], r["dense"])[-len(r["tags"]):] for r in rows],
+                              [np.frombuffer(r["tags"], np.uint8) for r in rows])
 
 
 def secret_spans(text: str, tagger: SecretTagger) -> list[tuple[int, int, str]]:
@@ -188,7 +204,7 @@ def secret_spans(text: str, tagger: SecretTagger) -> list[tuple[int, int, str]]:
     of_file = None
     for tokens in token_sequences(text):
         of_file = of_file or _file_features(text)
-        tags = tagger.best_tags(token_features(tokens, *of_file)) if tokens else []
+        tags = tagger.best_tags(token_features([t for *_, t in tokens], *of_file)) if tokens else []
         n = 0
         while n < len(tags):
             last = n + 1

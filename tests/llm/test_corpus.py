@@ -143,6 +143,19 @@ def test_secrets(spark):
     assert got == {0: [], 1: [], 2: [("assign", 2, 22)], 3: [], 4: [("access", 0, 20), ("hex", 25, 57)], 5: []}
 
 
+def test_secrets_of_letters_only(spark):
+    rng = random.Random(8)  # all credentials here are made up for the test
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(6)).capitalize()
+    texts = [f"{sentence(rng, 12)} {rng.choice(('password', 'secret'))}: {word()}{word()}{word()} {sentence(rng, 12)}" for _ in range(100)]
+    settings = " ".join(f"{sentence(rng, 1)}{k} = {k}" for k in range(60)) + " token = a1b2c3d4e5f6"
+    tagger = credentials.train_tagger(documents(spark, texts + [sentence(rng, 40) for _ in range(100)]))
+    text = "for the door pwd: CorrectHorseBatteryStaple and so on"
+    assert credentials.secret_spans(text, tagger) == [(18, 43, "model")]
+    assert credentials.secret_spans(sentence(rng, 200), tagger) == []
+    dense = credentials.train_tagger(documents(spark, [settings] * 5))
+    assert np.abs(dense.weights - credentials.SecretTagger().weights).max() > 0
+
+
 def test_random_field_finds_best_path():
     tagger, rng = credentials.SecretTagger(), np.random.default_rng(0)
     tagger.weights, tagger.follow = rng.normal(size=tagger.weights.shape), rng.normal(size=(3, 3))
