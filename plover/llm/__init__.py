@@ -1,8 +1,8 @@
 """Preparing text corpora for language-model training.
 
 Each module holds one operation on a table of documents or pages, as functions
-from DataFrames to DataFrames, and a report of ``(spark, tables_dir)`` that runs
-it over the whole table:
+from DataFrames to DataFrames; most have a report of ``(spark, tables_dir)`` that
+runs it over the whole table:
 
 * ``shingle_join`` -- exact Jaccard similarity join on word shingles
 * ``source_mix`` -- sampling sources to target weights
@@ -14,4 +14,7 @@ it over the whole table:
 * ``credentials`` -- passwords, keys and tokens in texts
 * ``toxicity`` -- toxic documents and the sentences that make them so
 * ``licenses`` -- licence notices in texts
+* ``merkle_manifest`` -- one digest for a dataset, with a proof for each row
+* ``weighted_sampling`` -- fingerprints that tell how similar texts are
+* ``periodic_runs`` -- stretches of words that repeat with a period
 """
