@@ -7,7 +7,11 @@ least one sentence is, by noisy-or:
     P(document) = 1 - product over sentences of (1 - P(sentence))
 
 The weights are fitted so that these document scores match the labels; the sentence
-scores then tell where the trouble is.  No weight is negative, as harmless words don't
+scores then tell where the trouble is.
+
+Every sentence has some small score, and in a long text these would add up.  So a text is
+judged by the sentences that are toxic by themselves; without any, by the worst one.  A
+text put together from harmless ones is thus harmless, however long it is.  No weight is negative, as harmless words don't
 excuse others.  Besides whole words, their first four and five letters have weights,
 which reach inflected forms not seen before.
 """
@@ -89,6 +93,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(self.bias + np.add.reduceat(weight, starts), -30, 30))), starts
 
 
+def document_score(sentences: np.ndarray) -> float:
+    """Noisy-or of the sentence scores from 0.5 on, or else the highest score; 0 without sentences."""
+    toxic = sentences[sentences >= 0.5]
+    return float(-np.expm1(np.log1p(-toxic).sum())) if len(toxic) else float(sentences.max(initial=0.0))
+
+
 def _encode(docs: DataFrame) -> DataFrame:
     """Labelled documents as features, the sentence of each feature, and the number of sentences."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,8 +168,12 @@ def fit_weights(labels: np.ndarray, features: list[np.ndarray], sentences: list[
         square = 0.99 * square + 0.01 * gradient ** 2
         w += rate * (moment / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-6)
         w[:-1] = np.maximum(w[:-1], 0)
+    # Scores judge a document by its worst sentence first, so the base is set to where these fit the labels best.
+    worst = np.maximum.reduceat(np.bincount(row, w[column], offset), np.cumsum(n_sentences) - n_sentences) + w[-1]
+    side = np.where(labels == 1, 1, -1)
+    shift = min(np.linspace(-3, 3, 61), key=lambda s: (np.logaddexp(0, -side * (worst + s)).sum(), abs(s)))
     model.weights[used] = w[:-1]
-    model.bias = float(w[-1])
+    model.bias = float(w[-1] + shift)
     return model
 
 
@@ -208,7 +222,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             scores, worst = [], []
             for text in batch.column(at).to_pylist():
                 p, starts = fitted.sentence_scores(text or "", words)
-                scores.append(float(-np.expm1(np.log1p(-p).sum())))
+                scores.append(document_score(p))
                 top = int(p.argmax()) if len(p) else 0
                 if len(p) and p[top] >= 0.5:
                     worst.append(" ".join(split_words(text)[starts[top]:starts[top + 1] if top + 1 < len(starts) else None]))

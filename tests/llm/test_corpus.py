@@ -176,6 +176,17 @@ def test_toxicity_of_sentences(spark, scratch):
     assert got[202].worst_sentence is None and "zzfool" in got[204].worst_sentence
 
 
+def test_long_harmless_texts_stay_harmless(spark, scratch):
+    rng = random.Random(4)
+    texts = [sentence(rng, 12) + (". you zzfool and zzbrute. " if k % 3 == 0 else ". ") + sentence(rng, 12) for k in range(300)]
+    labels = spark.createDataFrame([(k, int(k % 3 == 0)) for k in range(300)], "doc_id long, toxic int")
+    model = toxicity.train_toxicity(documents(spark, texts), labels, f"{scratch}/model")
+    harmless = ". ".join(sentence(rng, 24) for _ in range(1_000))
+    rows = documents(spark, [harmless, f"{harmless}. you zzfool and zzbrute. {harmless}"])
+    got = {r.doc_id: r for r in toxicity.score_toxicity(rows, model).collect()}
+    assert got[0].score < 0.5 <= got[1].score and "zzfool" in got[1].worst_sentence
+
+
 def test_licenses(spark):
     texts = [None, "", "Licensed under CC-BY-NC 4.0.", "GNU General,\nPublic License; all rights reserved", "released under the MIT license", "a general license"]
     got = {r.doc_id: (r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels, r.labels) for r in licenses.scan_licenses(documents(spark, texts)).collect()}

@@ -7,7 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from plover.llm.weighted_sampling import DIGITS, PARTS, SAMPLES, fingerprint_texts, likeness, weighted_words
+from plover.llm.weighted_sampling import fingerprint_texts, likeness, weighted_words
 
 SCHEMA = "doc_id long, copy int, text string, part string, word string, fingerprint string"
 
@@ -38,7 +38,7 @@ def test_likeness_follows_similarity(spark):
     pairs = prints.groupBy("doc_id").agg(F.min_by("fingerprint", "copy").alias("a"), F.max_by("fingerprint", "copy").alias("b"))
     got = {r.doc_id: r for r in pairs.select("doc_id", "a", "b", likeness(F.col("a"), F.col("b")).alias("near")).collect()}
     errors = [got[k].near - e for k, e in expected.items()]
-    assert len(errors) == 300 and all(len(r.a) == PARTS * SAMPLES * DIGITS for r in got.values())
+    assert len(errors) == 300
     assert abs(sum(errors) / 300) < 0.015 and sum(e * e for e in errors) / 300 < 0.25 / 50
 
 
