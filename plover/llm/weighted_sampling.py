@@ -25,9 +25,8 @@ from plover.llm.text import ascii_lower
 
 #: Parts of the vocabulary, and samples for each.
 PARTS, SAMPLES = 32, 4
-#: Hexadecimal digits of a sample in a fingerprint.
-DIGITS = 4
-_ABSENT = "-" * DIGITS
+#: What stands for the samples of a part without words, in hexadecimal digits; no sample is 0.
+_ABSENT = "0000"
 
 
 def weighted_words(text: Column) -> Column:
@@ -60,11 +59,11 @@ def _sample(key: int) -> Column:
     r, c, b = f"(-ln({even(first)}))", f"(-ln({even(second)}))", f"(shiftrightunsigned(xxhash64({second}), 11) / 9007199254740992D)"
     level = f"floor(log_weight / {r} + {b})"
     value = f"least({c} * exp(-{r} * ({level} - {b} + 1)), 60D)"
-    return F.expr(f"min(shiftleft(cast({value} * {1 << 40}D as bigint), 16) | (({first} ^ {level}) & 65535L))")
+    return F.expr(f"min(shiftleft(cast({value} * {1 << 40}D as bigint), 16) | greatest(({first} ^ {level}) & 65535L, 1L))")
 
 
 def fingerprint_texts(texts: DataFrame, by: list[str], seed: int = 7) -> DataFrame:
-    """The columns ``by`` and the ``fingerprint`` of each text in ``texts``.
+    """The columns ``by`` and the ``fingerprint`` of each text in ``texts``, 16 bits a sample in base 64.
 
     Rows need a ``text`` and different values of ``by``; those with equal ones count as one
     text.  Null texts are empty, and all texts without words have the same fingerprint.
@@ -78,15 +77,15 @@ def fingerprint_texts(texts: DataFrame, by: list[str], seed: int = 7) -> DataFra
     words = texts.select(*by, F.inline(weighted_words(F.col("text")))).withColumns(
         {"log_weight": F.log("n"), "part": F.pmod("word", F.lit(PARTS)).cast("int")})
     parts = words.groupBy(*by, "part").agg(*[_sample(key).alias(f"s{k}") for k, key in enumerate(keys)])
-    drawn = F.concat(*[F.lpad(F.lower(F.hex(F.col(f"s{k}").bitwiseAND(65535))), DIGITS, "0") for k in range(SAMPLES)])
+    drawn = F.concat(*[F.lpad(F.hex(F.col(f"s{k}").bitwiseAND(65535)), len(_ABSENT), "0") for k in range(SAMPLES)])
     by_part = F.map_from_entries(F.collect_list(F.struct("part", drawn)))
     whole = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda p: F.coalesce(F.try_element_at(F.col("_parts"), p), F.lit(_ABSENT * SAMPLES)))
-    return parts.groupBy(*by).agg(by_part.alias("_parts")).select(*by, F.array_join(whole, "").alias("fingerprint"))
+    return parts.groupBy(*by).agg(by_part.alias("_parts")).select(*by, F.base64(F.unhex(F.array_join(whole, ""))).alias("fingerprint"))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """How similar two texts are by their fingerprints: the part of samples that they share, 0 to 1."""
-    a, b = (F.regexp_extract_all(f, F.lit("." * DIGITS), F.lit(0)) for f in (a, b))
+    a, b = (F.regexp_extract_all(F.hex(F.unbase64(f)), F.lit("." * len(_ABSENT)), F.lit(0)) for f in (a, b))
     same = F.zip_with(a, b, lambda x, y: F.when((x != _ABSENT) | (y != _ABSENT), (x == y).cast("double")))
     # Binding the array to a variable makes sure that it is computed once.
     return F.transform(F.array(F.array_compact(same)), lambda s: F.aggregate(s, F.lit(0.0), lambda n, x: n + x) / F.size(s))[0]
