@@ -13,16 +13,13 @@ def _col(c: Column | str) -> Column:
 def hex_suffix(unique_id: Column | str) -> Column:
     """Eight lower-case hex digits derived from a unique integer id.
 
-    Multiplying by an odd constant modulo 2^32 is a bijection, so distinct ids
-    always get distinct suffixes, while consecutive ids get scattered ones (no
-    hot spot at the end of the key space).  Ids from 2^32 on get more digits, for
-    the bits above.  A reload of the same record yields the same key, so reloading
-    adds no rows.
+    Multiplying by an odd constant modulo 2^32 is a bijection, so ids less than 2^32
+    apart always get distinct suffixes, while consecutive ids get scattered ones (no
+    hot spot at the end of the key space).  A reload of the same record yields the same
+    key, so reloading adds no rows.
     """
-    number = _col(unique_id).cast("long")
-    scrambled = F.pmod(F.pmod(number, F.lit(1 << 32)) * F.lit(1640531527), F.lit(1 << 32))
-    above = F.shiftrightunsigned(number, 32)
-    return F.lower(F.concat(F.lpad(F.hex(scrambled), 8, "0"), F.when(above == 0, "").otherwise(F.hex(above))))
+    scrambled = F.pmod(F.pmod(_col(unique_id).cast("long"), F.lit(1 << 32)) * F.lit(1640531527), F.lit(1 << 32))
+    return F.lower(F.lpad(F.hex(scrambled), 8, "0"))
 
 
 def composite_row_key(fields: list[Column | str], suffix: Column | None = None) -> Column:

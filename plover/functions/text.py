@@ -28,16 +28,15 @@ STOPWORDS = ["am", "are", "is", "i", "you", "me", "he", "she", "they", "them", "
              "were", "from", "in", "of", "to", "be", "him", "her", "us", "and", "or"]
 
 
-def split_like_java(line: Column | str, separator: str, separator_run: str | None = None) -> Column:
+def split_like_java(line: Column | str, separator: str, character: str) -> Column:
     """Split ``line`` at every match of ``separator`` with Java ``split`` semantics.
 
-    ``separator_run`` is a pattern matching one or more consecutive separators;
-    it strips the trailing ones before splitting, which removes exactly the
-    trailing empty tokens.
+    ``character`` matches a single separator character.  Trailing ones are stripped
+    before splitting, which removes exactly the trailing empty tokens.  Only the start
+    of a run is tried, and a run is never taken apart, so long runs take linear time.
     """
     line = F.col(line) if isinstance(line, str) else line
-    run = separator_run or f"(?:{separator})+"
-    stripped = F.regexp_replace(line, f"{run}\\z", "")
+    stripped = F.regexp_replace(line, f"(?<!{character}){character}++\\z", "")
     return (F.when(line == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, separator, -1)))
@@ -45,12 +44,12 @@ def split_like_java(line: Column | str, separator: str, separator_run: str | Non
 
 def tokenize_letters(line: Column | str) -> Column:
     """Tokens of ``line`` split at runs of non-letters; case and accents kept."""
-    return split_like_java(line, NON_LETTER_RUN, NON_LETTER_RUN)
+    return split_like_java(line, NON_LETTER_RUN, r"[^\p{L}]")
 
 
 def tokenize_whitespace(line: Column | str) -> Column:
     """Tokens of ``line`` split at each single ASCII white-space character."""
-    return split_like_java(line, ASCII_WHITESPACE, ASCII_WHITESPACE + "+")
+    return split_like_java(line, ASCII_WHITESPACE, ASCII_WHITESPACE)
 
 
 def lowercase(word: Column | str) -> Column:

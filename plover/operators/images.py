@@ -139,7 +139,7 @@ def _decoded(data: bytes) -> np.ndarray:
             a[:len(alpha)] = alpha[:len(palette)]
             rgb = np.concatenate([rgb, a[pixels[:, :, 0]][:, :, None]], axis=2)
         pixels = rgb
-    return pixels
+    return pixels[:, :, [0, 0, 0, 1]] if color == 4 else pixels  # gray with alpha has no layout of its own
 
 
 def resize_nearest(pixels: np.ndarray, width: int, height: int) -> np.ndarray:

@@ -1,17 +1,13 @@
-"""Wide-column cells: the documented vehicle examples, scan laws and the fire load."""
+"""Wide-column cells: scans against plain lookups, scan laws and the fire load."""
 
 from __future__ import annotations
 
+import random
+import re
+
 from plover.operators import cells as C
 from plover.plans import fires, vehicles
 
-PUTS = [  # made-up vehicle puts for the test
-    ("K450-107", "loc", "lat", "12.5", 1), ("K450-107", "loc", "long", "7.25", 1),
-    ("K450-107", "det", "company", "Harbour Lines", 1), ("K450-107", "det", "route", "35", 1),
-    ("K450-352", "loc", "lat", "12.75", 1), ("K450-352", "loc", "long", "7.5", 1),
-    ("K450-352", "det", "company", "Harbour Lines", 1), ("K450-352", "det", "route", "41", 1),
-    ("K450-352", "metrics", "speed", "30", 2),
-]
 SCHEMA = "row_key string, family string, qualifier string, value string, version long"
 
 
@@ -19,18 +15,24 @@ def _latest(spark, rows):
     return C.resolve_versions(C.declared_cells(spark.createDataFrame(rows, SCHEMA), vehicles.VEHICLE_FAMILIES))
 
 
-def test_documented_operations(spark):
-    cells = _latest(spark, PUTS)
-    scan = [(r.row_key, r.family) for r in C.cells_scan(cells).collect()]
-    assert len(scan) == 8 and scan[0] == ("K450-107", "det") and scan[2] == ("K450-107", "loc")
-    assert C.cells_get(cells, "K450-107").count() == 4
-    routes = C.cells_select_columns(cells, ["det:route"])
-    assert [r.row_key for r in C.cells_value_filter(routes, "41").collect()] == ["K450-352"]
-    assert {r.row_key for r in C.cells_prefix_scan(cells, "K450-1").collect()} == {"K450-107"}
-    more = _latest(spark, PUTS + [("K451-009", "det", "route", "141", 1)])
-    assert C.cells_value_filter(C.cells_select_columns(more, ["det:route"]), "41").count() == 2
-    moved = _latest(spark, PUTS + [("K450-352", "det", "route", "90", 2)])
-    assert C.cells_value_filter(C.cells_select_columns(moved, ["det:route"]), "41").count() == 0
+def test_scans_equal_plain_lookups(spark):
+    rng = random.Random(21)  # puts made up at random
+    puts = [("".join(rng.choice("ab#") for _ in range(rng.randint(1, 4))), *rng.choice([("det", "route"), ("det", "company"), ("loc", "lat"), ("metrics", "speed")]),
+             str(rng.randint(0, 300)), rng.randint(1, 9)) for _ in range(400)]
+    current = {}
+    for key, family, qualifier, value, version in puts:
+        if family in vehicles.VEHICLE_FAMILIES:
+            cell = (key, family, qualifier)
+            current[cell] = max(current.get(cell, (0, "")), (version, value))
+    rows = sorted((*cell, value, version) for cell, (version, value) in current.items())
+    cells = _latest(spark, puts).cache()
+    some = lambda test: [r for r in rows if test(*r)]
+    assert list(map(tuple, C.cells_scan(cells).collect())) == rows
+    for found, expected in [(C.cells_get(cells, "ab"), some(lambda k, *_: k == "ab")), (C.cells_prefix_scan(cells, "a#"), some(lambda k, *_: k.startswith("a#"))),
+                            (C.cells_range_scan(cells, "a", "ba"), some(lambda k, *_: "a" <= k < "ba")),
+                            (C.cells_select_columns(cells, ["det:route", "loc"]), some(lambda k, f, q, *_: f == "loc" or q == "route")),
+                            (C.cells_value_filter(cells, "2.$"), some(lambda k, f, q, v, n: re.search("2.$", v)))]:
+        assert expected and sorted(map(tuple, found.collect())) == expected
 
 
 def test_ties_and_prefix_range_law(spark, small_tables):
@@ -81,3 +83,10 @@ def test_prefix_scans_equal_full_filter(spark, small_tables):
         assert full == fast, prefix
     area = fires.fire_prefix_area_scan(spark, small_tables).collect()
     assert all(r.row_key.startswith("2#2#aug#") for r in area)
+
+
+def test_keys_have_eight_digits_that_differ(spark):
+    from plover.functions.keys import hex_suffix
+    lines = spark.range(4294967290, 4294967290 + 1000)  # around 2 ** 32
+    keys = [r[0] for r in lines.select(hex_suffix("id")).collect()]
+    assert len(set(keys)) == 1000 and all(re.fullmatch("[0-9a-f]{8}", k) for k in keys)

@@ -45,6 +45,11 @@ def test_decode_and_resize():
         assert np.array_equal(out[y, x], px[(2 * y + 1) * 3 // 600, (2 * x + 1) * 5 // 600])
 
 
+def test_gray_with_alpha_becomes_rgba():
+    px = np.array([[[10, 200], [30, 0]]], dtype=np.uint8)
+    assert decode_png(make_png(px, 4)).tolist() == [[[10, 10, 10, 200], [30, 30, 30, 0]]]
+
+
 def test_thumbnail_rows(spark, scratch):
     wide = np.array([[[10, 20, 30], [40, 50, 60]]], dtype=np.uint8)  # 2 x 1 RGB
     gray = np.array([[1, 2], [3, 4]], dtype=np.uint8)[:, :, None]

@@ -5,7 +5,9 @@ from __future__ import annotations
 import collections
 import re
 
-from plover.functions.text import STOPWORDS
+from pyspark.sql import functions as F
+
+from plover.functions.text import STOPWORDS, tokenize_letters, tokenize_whitespace
 from plover.plans import words
 
 
@@ -96,3 +98,13 @@ def test_top_words_and_heavy_hitters_on_tables(spark, small_tables):
     n = sum(counts.values())
     hitters = {r["word"]: r["count"] for r in words.heavy_hitter_words_approx(spark, small_tables).collect()}
     assert set(hitters) == {w for w, c in counts.items() if c >= 0.001 * n}
+
+
+def test_long_runs_of_separators_take_linear_time(spark):
+    import time
+    million = 1_000_000
+    lines = _lines(spark, ["a" + " 7" * million + "b", "a" + "7 " * million])
+    tokens = lines.select(F.size(tokenize_letters("value")).alias("letters"), F.size(tokenize_whitespace("value")).alias("words"))
+    start = time.perf_counter()
+    assert [tuple(r) for r in tokens.collect()] == [(2, million + 1), (1, million)]
+    assert time.perf_counter() - start < 20
