@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -139,6 +139,50 @@ def vehicle_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/history")
 
 
+def store_salted_history(history: DataFrame, table_dir: str, buckets: int = 16) -> None:
+    """Store position histories by salt bucket, ordered by ``promoted_key`` within each.
+
+    The bucket depends on the key alone, so that one busy route is written and read by all of them.
+    """
+    salted = history.withColumn("bucket", salt_bucket("promoted_key", buckets))
+    salted.orderBy("bucket", "promoted_key").write.partitionBy("bucket").parquet(table_dir)
+
+
+def history_key_range(company: str, route: str, start: int, stop: int) -> Column:
+    """A range of ``promoted_key`` that holds all positions of a route with ``start <= version < stop``.
+
+    Keys carry versions as text, which sorts like the numbers only if they have equally many
+    digits.  Otherwise the range is that of the whole route.
+    """
+    route_prefix = f"{company}#{route}#"
+    first, last = str(start), str(stop - 1)
+    if start < 0 or len(first) != len(last):
+        first = last = ""
+    return (F.col("promoted_key") >= route_prefix + first) & (F.col("promoted_key") < C.prefix_successor(route_prefix + last))
+
+
+def scan_route(salted: DataFrame, company: str, route: str, start: int, stop: int) -> DataFrame:
+    """Positions of one route with ``start <= version < stop``, numbered in key order across all salt buckets.
+
+    The key range reaches the Parquet scan, which skips what lies outside it in each bucket.
+    The other conditions leave out neighbours, as names may contain the separator themselves.
+    """
+    wanted = salted.where(history_key_range(company, route, start, stop)).where(
+        (F.col("company") == company) & (F.col("route") == route) & (F.col("version") >= start) & (F.col("version") < stop))
+    rows = wanted.select("promoted_key", "row_key", "version", "lat", "long")
+    return global_row_number(rows, [F.col("promoted_key")], "place").select("place", *rows.columns)
+
+
+def route_history_scan(spark: SparkSession, tables_dir: str, company: str = "Northline Transit", route: str = "88",
+                       start: dt.datetime = dt.datetime(2024, 3, 10, tzinfo=dt.timezone.utc),
+                       stop: dt.datetime = dt.datetime(2024, 3, 17, tzinfo=dt.timezone.utc), buckets: int = 16) -> DataFrame:
+    """One route's positions in a week, read from the salted history of all vehicles."""
+    table = f"{new_run_dir(spark, 'salted_history')}/history"
+    cells = C.declared_cells(cell_mutations(spark, tables_dir), VEHICLE_FAMILIES)
+    store_salted_history(vehicle_history(cells), table, buckets)
+    return scan_route(spark.read.parquet(table), company, route, *[int(t.timestamp()) * 1_000_000 for t in (start, stop)])
+
+
 # Equivalent SQL (DuckDB) over ``cell_mutations``: current cells of the declared families.
 LATEST_CELLS_SQL = """SELECT row_key, family, qualifier, value, version FROM (
     SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC, value DESC) AS r
@@ -185,3 +229,8 @@ w AS (SELECT row_key, version, max(value) FILTER (WHERE name = 'det:company') AS
              max(value) FILTER (WHERE name = 'loc:long') AS long FROM h GROUP BY row_key, version)
 SELECT row_key, version, coalesce(company, '') || '#' || coalesce(route, '') || '#' || version || '#' || row_key AS promoted_key,
        company, route, lat, long FROM w"""
+
+# Equivalent SQL (DuckDB) over ``cell_mutations``: a week of route 88, numbered in key order.
+ROUTE_HISTORY_SQL = f"""SELECT row_number() OVER (ORDER BY encode(promoted_key)) AS place, promoted_key, row_key, version, lat, long
+FROM ({VEHICLE_HISTORY_SQL}) WHERE company = 'Northline Transit' AND route = '88'
+  AND version >= epoch_us(TIMESTAMP '2024-03-10') AND version < epoch_us(TIMESTAMP '2024-03-17')"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def text_sink(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -18,15 +19,15 @@ def parquet_append(df: DataFrame, path: str, partition_by: list[str] | None = No
     writer.parquet(path)
 
 
-def table_append(df: DataFrame, table: str, schema: str | None = None) -> None:
-    """Append to the catalog table ``table``, creating it on first use.
+def replace_batch(rows: DataFrame, table: str, batch_id: int, location: str | None = None) -> None:
+    """Store ``rows`` in the catalog table ``table`` as batch ``batch_id``, replacing an earlier attempt at it.
 
-    ``schema`` (a DDL string) is the declared table schema: columns are
-    selected and cast to it, so every append has the same layout.
+    The table is created if missing, with the columns of ``rows`` and a partition column ``_batch_id``.
     """
-    if schema:
-        from pyspark.sql import functions as F
-        from pyspark.sql.types import _parse_datatype_string
-        declared = _parse_datatype_string(schema)
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
-    df.write.mode("append").format("parquet").saveAsTable(table)
+    spark = rows.sparkSession
+    if not spark.catalog.tableExists(table):
+        empty = rows.limit(0).withColumn("_batch_id", F.lit(0).cast("long"))
+        writer = empty.write.format("parquet").partitionBy("_batch_id").mode("ignore")
+        (writer.option("path", location) if location else writer).saveAsTable(table)
+    stored = [F.col(c) for c in spark.table(table).columns if c != "_batch_id"]
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (_batch_id = {int(batch_id)}) SELECT * FROM {{rows}}", rows=rows.select(*stored))
