@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.window import Window
 
 from plover.functions.keys import reverse_domain_key, url_host
 from plover.session import new_run_dir
-from plover.sources.files import read_table
+from plover.sources.files import read_stored, read_table
 from plover.sources.messages import named_table_stream, table_stream
-from plover.streaming.runner import drain
+from plover.streaming.runner import batch_partition_writer, drain, start_foreach_batch
 
 # The watch list of the flagging job.
 WATCH_TERMS = ["scam", "spam", "fake", "hate"]
@@ -75,6 +77,52 @@ def flag_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{run}/flagged")
 
 
+# A watch list is stored as its changes: from ``changed_at`` on, ``entry`` is listed or not.
+WATCH_LIST_SCHEMA = "entry string, listed boolean, changed_at timestamp"
+
+MODERATED_SCHEMA = "post_id bigint, author string, created_at timestamp, entries array<string>, occurrences bigint"
+
+
+def listed_periods(changes: DataFrame) -> DataFrame:
+    """When each entry was on the watch list: its words, from ``listed_from`` to before ``listed_to`` (NULL: still on it)."""
+    later = Window.partitionBy("entry").orderBy("changed_at", "listed")
+    periods = changes.select("entry", "listed", F.col("changed_at").alias("listed_from"), F.lead("changed_at").over(later).alias("listed_to"))
+    return periods.where("listed").select("entry", post_words("entry").alias("phrase"), "listed_from", "listed_to").where(F.size("phrase") > 0)
+
+
+def moderated_posts(posts: DataFrame, changes: DataFrame) -> DataFrame:
+    """Posts in which entries occur that were on the watch list when the post was created.
+
+    An entry occurs wherever its words follow one another.  The words at each place of a post
+    are joined with the entries that begin with the first of them, so that the work does not
+    grow with the length of the list.  Posts without text, words or time have no occurrences.
+    """
+    periods = listed_periods(changes)
+    longest = periods.agg(F.max(F.size("phrase"))).first()[0] or 1
+    post = ["_row", "post_id", "author", "created_at"]
+    words = posts.withColumn("_row", F.monotonically_increasing_id()).select(*post, post_words("text").alias("words"))
+    places = words.select(*post, F.explode(F.transform("words", lambda _, i: F.slice("words", i + 1, longest))).alias("here"))
+    occurs = ((F.col("here")[0] == F.col("phrase")[0]) & (F.expr("slice(here, 1, size(phrase))") == F.col("phrase"))
+              & (F.col("created_at") >= F.col("listed_from")) & (F.col("listed_to").isNull() | (F.col("created_at") < F.col("listed_to"))))
+    found = places.join(periods, occurs).groupBy(*post).agg(F.array_sort(F.collect_set("entry")).alias("entries"), F.count(F.lit(1)).alias("occurrences"))
+    return found.drop("_row")
+
+
+def start_moderation(spark: SparkSession, source_dir: str, watch_list_dir: str, table_dir: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Start a stream that appends moderated posts to the table at ``table_dir``.
+
+    The watch list is read anew for every batch, so changes apply while the stream runs.
+    Each batch has a folder of its own, which a repeated attempt replaces.
+    """
+    write = batch_partition_writer(table_dir)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write(moderated_posts(batch, read_stored(batch.sparkSession, watch_list_dir, WATCH_LIST_SCHEMA)), batch_id)
+
+    return start_foreach_batch(table_stream(spark, source_dir, FEED_SCHEMA), sink, checkpoint, available_now=available_now)
+
+
 def flagged_posts_by_author(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and flagged posts per author.
 

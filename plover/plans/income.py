@@ -16,10 +16,15 @@ from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from plover.functions.json import is_json_object_text, strict_json
+from plover.operators.counting import global_row_number
 from plover.session import configure_json, new_run_dir
-from plover.sources.files import read_table
+from plover.sources.files import read_stored, read_table
+from plover.sources.messages import table_stream
+from plover.streaming.runner import batch_partition_writer, drain, read_batches, start_foreach_batch
 
 NUMERIC_FEATURES = ["age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week"]
 CATEGORICAL_FEATURES = ["workclass", "education", "marital_status", "occupation", "relationship", "race",
@@ -57,12 +62,12 @@ def positive_probability(scored: DataFrame) -> DataFrame:
     return scored.withColumn("p_positive", vector_to_array("probability")[1])
 
 
-def train_and_evaluate(rows: DataFrame, model_dir: str) -> tuple[PipelineModel, DataFrame]:
+def train_and_evaluate(rows: DataFrame, model_dir: str, pipeline: Pipeline | None = None) -> tuple[PipelineModel, DataFrame]:
     """Fit on the train split, save the model to ``model_dir``, evaluate on eval."""
     data = prepare(rows)
     train = data.where(F.col("split") == "train")
     evaluation = data.where(F.col("split") == "eval")
-    model = income_pipeline().fit(train)
+    model = (pipeline or income_pipeline()).fit(train)
     model.write().overwrite().save(model_dir)
     scored = positive_probability(model.transform(evaluation)).persist()
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
@@ -109,17 +114,77 @@ def parse_instances(requests: DataFrame) -> DataFrame:
     return df.select("request_id", F.when(valid, F.lit("ok")).otherwise(F.lit("invalid")).alias("status"), *cols)
 
 
+def predictions(model: PipelineModel, requests: DataFrame) -> DataFrame:
+    """One row per JSON instance: (request_id, status, label, probability); the last two are NULL if it is invalid."""
+    scored = positive_probability(model.transform(prepare(parse_instances(requests))))
+    scored = scored.select("request_id", "status", F.when(F.col("status") == "ok", F.col("p_positive")).alias("probability"))
+    label = F.when(F.col("probability") >= 0.5, F.lit(POSITIVE)).when(F.col("probability").isNotNull(), F.lit(NEGATIVE))
+    return scored.select("request_id", "status", label.alias("label"), "probability")
+
+
 def batch_predict(model_dir: str, requests: DataFrame) -> DataFrame:
     """Score JSON instances with a saved model: (request_id, status, label, probability)."""
     configure_json(requests.sparkSession)
-    model = PipelineModel.load(model_dir)
-    parsed = parse_instances(requests)
-    ok = positive_probability(model.transform(prepare(parsed.where(F.col("status") == "ok"))))
-    scores = ok.select("request_id", F.col("p_positive").alias("probability"))
-    out = parsed.select("request_id", "status").join(scores, "request_id", "left")
-    label = F.when(F.col("probability") >= 0.5, F.lit(POSITIVE)).when(F.col("probability").isNotNull(),
-                                                                       F.lit(NEGATIVE))
-    return out.select("request_id", "status", label.alias("label"), "probability")
+    return predictions(PipelineModel.load(model_dir), requests)
+
+
+DEPLOYMENTS_SCHEMA = "version string, deployed_at timestamp"
+
+REQUEST_SCHEMA = T.StructType([T.StructField("request_id", T.LongType()), T.StructField("instance", T.StringType())])
+
+SCORED_SCHEMA = "request_id bigint, version string, status string, label string, probability double"
+
+
+def version_dir(model_dir: str, version: str) -> str:
+    """Where ``version`` of the model at ``model_dir`` is saved."""
+    return f"{model_dir}/versions/{version}"
+
+
+def deploy(spark: SparkSession, model_dir: str, version: str) -> None:
+    """Let running scoring jobs use the saved ``version`` from their next batch on."""
+    now = spark.range(1).select(F.lit(version).alias("version"), F.current_timestamp().alias("deployed_at"))
+    now.coalesce(1).write.mode("append").parquet(f"{model_dir}/deployments")
+
+
+def deployed_version(spark: SparkSession, model_dir: str) -> str:
+    """The version deployed last."""
+    version = read_stored(spark, f"{model_dir}/deployments", DEPLOYMENTS_SCHEMA).agg(F.max_by("version", "deployed_at")).first()[0]
+    if version is None:
+        raise ValueError(f"no version of {model_dir} is deployed")
+    return version
+
+
+def start_scoring(spark: SparkSession, model_dir: str, requests_dir: str, output_dir: str, checkpoint: str,
+                  available_now: bool = True) -> StreamingQuery:
+    """Start a stream that scores requests with the deployed version of a saved model and appends the predictions.
+
+    Every batch is scored by a single version.  If it has to be repeated after a stop, the
+    new attempt replaces all that the first one wrote.
+    """
+    configure_json(spark)
+    write = batch_partition_writer(output_dir)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        version = deployed_version(spark, model_dir)
+        scored = predictions(PipelineModel.load(version_dir(model_dir, version)), batch)
+        write(scored.withColumn("version", F.lit(version)), batch_id)
+
+    return start_foreach_batch(table_stream(spark, requests_dir, REQUEST_SCHEMA), sink, checkpoint, available_now=available_now)
+
+
+def model_rollout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score requests as they arrive, the second half of them after a new model version was deployed."""
+    run, census = new_run_dir(spark, "model_rollout"), read_table(spark, tables_dir, "census_rows")
+    model, topic = f"{run}/income", f"{run}/requests"
+    for version, settings in [("v1", {}), ("v2", {"reg_param": 0.003})]:
+        train_and_evaluate(census, version_dir(model, version), income_pipeline(**settings))
+    requests = global_row_number(read_table(spark, tables_dir, "predict_requests"), [F.col("request_id")], "_place")
+    first = F.col("_place") <= requests.count() // 2
+    for version, part in [("v1", first), ("v2", ~first)]:
+        deploy(spark, model, version)
+        requests.where(part).select("request_id", "instance").write.mode("append").parquet(topic)
+        drain(start_scoring(spark, model, topic, f"{run}/predictions", f"{run}/checkpoint"))
+    return read_batches(spark, f"{run}/predictions", SCORED_SCHEMA)
 
 
 def score_requests_job(spark: SparkSession, model_dir: str, requests_path: str, output_dir: str) -> DataFrame:

@@ -23,3 +23,15 @@ def test_train_and_score(spark, small_tables):
     scored = income.score_requests(spark, small_tables).collect()
     assert all((r.status == "ok") == (r.probability is not None) for r in scored)
     assert all(r.label == (">50K" if r.probability >= 0.5 else "<=50K") for r in scored if r.probability is not None)
+
+
+def test_new_version_scores_the_requests_that_follow(spark, small_tables):
+    rows = {r.request_id: r for r in income.model_rollout(spark, small_tables).collect()}
+    requests = spark.read.parquet(f"{small_tables}/predict_requests.parquet").collect()
+    ids = sorted(r.request_id for r in requests)
+    assert sorted(rows) == ids and [rows[i].version for i in ids] == ["v1"] * (len(ids) // 2) + ["v2"] * (len(ids) - len(ids) // 2)
+    by_instance = {}
+    for r in requests:
+        by_instance.setdefault((r.instance, rows[r.request_id].version), set()).add(rows[r.request_id].probability)
+    assert all(len(found) == 1 for found in by_instance.values())
+    assert all((r.status == "ok") == (r.probability is not None) == (r.label is not None) for r in rows.values())
