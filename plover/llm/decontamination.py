@@ -31,6 +31,8 @@ WINDOW, LITERAL = 8, 4
 #: Bits of the filter that lets most windows of documents skip the join; 1 MB at any size of the benchmark.
 FILTER_BITS = 1 << 23
 REMEMBERED_WORDS = 1_000_000
+#: How many words apart, at least, parts of one occurrence may be moved by insertions.
+MIN_REACH = 64
 
 #: Units of measure, in full and as symbols.
 UNITS = frozenset("""m km cm mm mi ft in yd g kg mg lb oz l ml gal s ms min h hr hrs w kw kwh v a j kj n pa hz khz mhz ghz
@@ -192,26 +194,39 @@ def judge_hits(hits: list[dict], coverage: float, consistency: float) -> tuple[f
 
     A window's hit has ``way, size, window, at, slots`` of the item, and ``doc_at`` and
     ``doc_slots``.  Hits at the same distance from their places in the item are a piece of
-    one occurrence.  An occurrence with insertions has several pieces, so pieces whose
-    values agree are put together.  Coverage is that of the way of reading that finds most.
+    one occurrence.  Pieces with equal values are put together wherever they stand.  An
+    occurrence with insertions has pieces with other values too.  They are put together if
+    they agree and lie within about twice the item's length, so that the work grows with the
+    number of pieces, not with its square.  Coverage is that of the way of reading that finds most.
     """
-    pieces: dict[int, tuple[set, set]] = {}
+    placed: dict[int, tuple[set, set]] = {}
     for hit in hits:
-        windows, pairs = pieces.setdefault(hit["doc_at"] - hit["at"], (set(), set()))
+        windows, pairs = placed.setdefault(hit["doc_at"] - hit["at"], (set(), set()))
         windows.add((hit["way"], hit["size"], hit["window"]))
         pairs.update(zip(hit["slots"], hit["doc_slots"]))
-    filled: dict[frozenset, set] = {}
-    for windows, pairs in pieces.values():
-        filled.setdefault(frozenset(pairs), set()).update(windows)
-    pieces = sorted(filled.items(), key=lambda p: (-len(p[1]), sorted(p[0])))
+    filled: dict[frozenset, tuple[set, set]] = {}
+    for start, (windows, pairs) in placed.items():
+        found, starts = filled.setdefault(frozenset(pairs), (set(), set()))
+        found |= windows
+        starts.add(start)
+    pieces = sorted(((pairs, *rest) for pairs, rest in filled.items()), key=lambda p: (-len(p[1]), sorted(p[0])))
+    reach = max(MIN_REACH, 2 * max(hit["size"] for hit in hits))
 
     occurrences: list[tuple[set, set]] = []
-    for pairs, windows in pieces:
-        agreeing = [o for o in occurrences if _surplus(o[0] | pairs) == _surplus(o[0])]
+    begun: dict[int, list[int]] = {}  # occurrences by where they begin
+
+    def near(starts: set[int]) -> set[int]:
+        blocks = {start // reach + step for start in starts for step in (-1, 0, 1)}
+        return {n for block in blocks for n in begun.get(block, ())}
+
+    for pairs, windows, starts in pieces:
+        agreeing = [occurrences[n] for n in near(starts) if _surplus(occurrences[n][0] | pairs) == _surplus(occurrences[n][0])]
         for known, found in agreeing:
             known |= pairs
             found |= windows
         if not agreeing:
+            for block in {start // reach for start in starts}:
+                begun.setdefault(block, []).append(len(occurrences))
             occurrences.append((set(pairs), set(windows)))
 
     def judged(pairs: set, windows: set) -> tuple[float, float, bool]:
@@ -225,11 +240,11 @@ def judge_hits(hits: list[dict], coverage: float, consistency: float) -> tuple[f
     best = max((judged(*o) for o in occurrences), key=worth)
     if worth(best)[0]:
         return best
-    for known, found in occurrences:  # a few values may disagree
-        for pairs, windows in pieces:
-            if not windows <= found and _surplus(known | pairs) <= (1 - consistency) * len(known | pairs):
-                known |= pairs
-                found |= windows
+    for n, p in sorted((n, p) for p, (_, _, starts) in enumerate(pieces) for n in near(starts)):  # a few values may disagree
+        (known, found), (pairs, windows, _) = occurrences[n], pieces[p]
+        if not windows <= found and _surplus(known | pairs) <= (1 - consistency) * len(known | pairs):
+            known |= pairs
+            found |= windows
     return max((judged(*o) for o in occurrences), key=worth)
 
 

@@ -6,6 +6,8 @@ import hashlib
 import itertools
 import os
 import random
+import re
+import time
 import zlib
 
 import numpy as np
@@ -136,6 +138,34 @@ def test_each_occurrence_of_a_question_counts(spark):
     assert got[0] == got[1] == (1, 1, False) and got[2] == (1, 1, True) and got[3][1:] == (1, False)
 
 
+def test_contamination_equals_a_search_for_templates(spark):
+    """Each number of a question may be exchanged, but equal ones only for equal ones."""
+    rng, fill = random.Random(12), lambda text, values: re.sub("[0-9]+", lambda _: str(next(values)), text)
+    items = [" ".join(w if n not in (3, 9, 14) else "#" for n, w in enumerate(sentence(rng, 18).split())) for _ in range(20)]
+    items = [t.replace("#", str(10 + k), 2).replace("#", str(70 + k)) for k, t in enumerate(items)]
+    texts = [" ".join([sentence(rng, rng.randint(0, 30)), fill(rng.choice(items), iter([rng.choice([5, 6]), rng.choice([5, 6]), 8])), sentence(rng, 9)]) for _ in range(150)]
+    expected = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            places = re.split("[0-9]+", item)
+            template = re.escape(places[0]) + "([0-9]+)" + re.escape(places[1]) + r"\1" + re.escape(places[2]) + "[0-9]+" + re.escape(places[3])
+            expected |= {(d, i)} if re.search(template, text) else set()
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_contamination(documents(spark, texts), bench).collect()
+    assert 40 < len(expected) < 120 and {(r.doc_id, r.item_id) for r in found} == expected
+
+
+def test_many_occurrences_in_one_document_take_linear_time():
+    def seconds(count):
+        hits = [{"way": 0, "size": 10, "window": k, "at": k, "slots": ["12"], "doc_at": 40 * n + k, "doc_slots": [str(n + 20)]}
+                for n in range(count) for k in range(4)]
+        hits += [{**h, "at": k, "window": k, "doc_at": 40 * count + k, "doc_slots": ["12"]} for k, h in enumerate(hits[:1] * 10)]
+        start = time.process_time()
+        assert decontamination.judge_hits(hits, 0.5, 0.8) == (1.0, 1.0, False)
+        return time.process_time() - start
+    assert seconds(40_000) < 30 * max(seconds(4_000), 0.05)
+
+
 def test_secrets(spark):
     texts = [None, "", 'x PASSWORD = "abcd1234" y', "token: short", "AKIA" + "Q7" * 8 + " and " + "0f" * 16, "ſecret=abcdefgh1"]
     tagger = credentials.train_tagger(documents(spark, texts))
