@@ -35,3 +35,8 @@ def test_new_version_scores_the_requests_that_follow(spark, small_tables):
         by_instance.setdefault((r.instance, rows[r.request_id].version), set()).add(rows[r.request_id].probability)
     assert all(len(found) == 1 for found in by_instance.values())
     assert all((r.status == "ok") == (r.probability is not None) == (r.label is not None) for r in rows.values())
+
+
+def test_classifier_is_accurate_on_rows_it_has_not_seen(spark, data_root):
+    metrics = income.train_income_classifier(spark, f"{data_root}/sf0.1").first()
+    assert metrics.eval_rows >= 5000 and metrics.accuracy >= 0.75 and metrics.auc >= 0.78
