@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plover.operators.images import thumbnail_column
+from plover.operators.images import with_thumbnails
 from plover.sources.files import read_table
 
 FINALIZE = "OBJECT_FINALIZE"
@@ -47,16 +47,11 @@ def object_fetch(notices: DataFrame, objects: DataFrame) -> DataFrame:
 
 
 def thumbnail_rows(notices: DataFrame, objects: DataFrame, width: int = 300, height: int = 300) -> DataFrame:
-    fetched = object_fetch(notices, objects)
     missing_attr = F.col("bucket").isNull() | F.col("object").isNull()
-    made = fetched.withColumn("_t", F.when(~missing_attr & F.col("content").isNotNull(),
-                                           thumbnail_column("content", width, height)))
+    made = with_thumbnails(object_fetch(notices, objects), "content", width, height)
     status = (F.when(missing_attr, F.lit("missing_attribute"))
-              .when(F.col("content").isNull(), F.lit("missing_object"))
-              .otherwise(F.col("_t.status")))
-    return made.select("message_id", "name", status.alias("status"), F.col("_t.width").alias("width"),
-                       F.col("_t.height").alias("height"), F.col("_t.n_channels").alias("n_channels"),
-                       F.col("_t.data").alias("data"))
+              .otherwise(F.coalesce("status", F.lit("missing_object"))))
+    return made.select("message_id", "name", status.alias("status"), "width", "height", "n_channels", "data")
 
 
 def thumbnails(spark: SparkSession, tables_dir: str) -> DataFrame:

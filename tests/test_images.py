@@ -6,9 +6,10 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from plover.operators.images import INTERLACED, InvalidImage, decode_png, resize_nearest
+from plover.operators.images import BATCH_BYTES, INTERLACED, InvalidImage, decode_png, resize_nearest, thumbnail_batches
 from plover.plans import thumbnails
 
 
@@ -99,3 +100,12 @@ def test_interlaced_and_malformed():
     for broken in (png(header[:5]), png(header, chunk(b"PLTE", b"1234")), png(struct.pack(">IIBBBBB", 1 << 30, 1 << 30, 8, 2, 0, 0, 0)), b""):
         with pytest.raises(InvalidImage):
             decode_png(broken)
+
+
+def test_thumbnails_leave_python_in_small_batches():
+    png = make_png(np.full((1, 1, 4), 9, np.uint8), 6)
+    images = pa.RecordBatch.from_pydict({"id": list(range(200)), "content": [png if k % 50 else None for k in range(200)]})
+    made = list(thumbnail_batches(iter([images]), "content", 300, 300))
+    assert max(batch.nbytes for batch in made) < 1.1 * BATCH_BYTES < 200 * 300 * 300 * 4
+    assert [k for batch in made for k in batch.column("id").to_pylist()] == list(range(200))
+    assert [s for batch in made for s in batch.column("status").to_pylist()] == ["ok" if k % 50 else None for k in range(200)]
