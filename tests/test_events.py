@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from plover.operators import merge
 from plover.operators.failsafe import EVENT_FIELDS, parse_json_fields
 from plover.operators.merge import compact
 from plover.plans import events
@@ -127,6 +128,16 @@ def test_upsert_is_idempotent(spark, small_tables, scratch):
     assert len(first) == events.loaded_events(spark, small_tables).count()
 
 
+def test_upsert_tasks_hold_few_rows_each(spark, small_tables, scratch, monkeypatch):
+    monkeypatch.setattr(merge, "ROWS_PER_TASK", 100)
+    msgs = spark.read.parquet(f"{small_tables}/tracking_messages.parquet")
+    events.merge_raw_events(f"{scratch}/events", msgs, 0)
+    stored = spark.read.parquet(f"{scratch}/events").groupBy(F.input_file_name()).count()
+    resolved = events.read_raw_events(spark, f"{scratch}/events").groupBy(F.spark_partition_id()).count()
+    assert max(r["count"] for r in stored.collect()) < 200
+    assert max(r["count"] for r in resolved.collect()) < 200
+
+
 def test_window_counts_stream_equals_batch(spark, small_tables):
     streamed = {(r.window_start, r.eventType): r.events
                 for r in events.event_counts_per_window(spark, small_tables).collect()}
